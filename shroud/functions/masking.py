@@ -44,7 +44,10 @@ def mask_ranges(text: Column, ranges: Column) -> Column:
     Ranges are clamped to the text; empty or reversed ranges do nothing;
     overlapping and nested ranges are fine.  NULL text stays NULL.
     """
-    n = F.length(text)
+    return let(F.length(text), lambda n: _mask_ranges(text, n, ranges))
+
+
+def _mask_ranges(text: Column, n: Column, ranges: Column) -> Column:
     clamped = F.transform(
         ranges,
         lambda r: F.struct(

@@ -9,6 +9,7 @@ through ``mapInPandas`` with the model loaded once per Python worker.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -38,6 +39,13 @@ def clean_gazetteer(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def _map_literal(value: dict, ddl: str) -> Column:
+    # One JSON literal parsed by from_json is constant-folded by the optimizer
+    # into a single map literal, which analyses far faster than a tree of
+    # thousands of literal nodes.
+    return F.from_json(F.lit(json.dumps(value, sort_keys=True)), ddl)
+
+
 class Gazetteer:
     """Phrase dictionary compiled into Spark expressions.
 
@@ -70,19 +78,10 @@ class Gazetteer:
             groups.setdefault(lead.group(0), [])
             if (phrase, label) not in groups[lead.group(0)]:
                 groups[lead.group(0)].append((phrase, label))
-        if not groups:
-            return F.create_map().cast(f"map<string,{_ENTRY_TYPE}>")
-        keys = sorted(groups)
-        values = [
-            F.array(
-                *[
-                    F.struct(F.lit(p).alias("phrase"), F.lit(lab).alias("label"), F.lit(len(p)).alias("n"))
-                    for p, lab in groups[k]
-                ]
-            )
-            for k in keys
-        ]
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
+        return _map_literal(
+            {k: [{"phrase": p, "label": lab, "n": len(p)} for p, lab in v] for k, v in groups.items()},
+            f"map<string,{_ENTRY_TYPE}>",
+        )
 
     def find(self, text: Column, kinds: set[str] | None = None) -> Column:
         """Occurrences in ``text``: ``array<struct<start,end,label,phrase>>``.
@@ -120,13 +119,7 @@ class Gazetteer:
                 labels.setdefault(phrase, [])
                 if label not in labels[phrase]:
                     labels[phrase].append(label)
-        if not labels:
-            return F.array().cast("array<string>")
-        keys = sorted(labels)
-        lookup = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in keys]),
-            F.array(*[F.array(*[F.lit(v) for v in sorted(labels[k])]) for k in keys]),
-        )
+        lookup = _map_literal({k: sorted(v) for k, v in labels.items()}, "map<string,array<string>>")
         return F.coalesce(F.try_element_at(lookup, word), F.array().cast("array<string>"))
 
 
@@ -300,17 +293,19 @@ def chunk_texts(docs: DataFrame, size: int = 2000, overlap: int = 200) -> DataFr
     One row per doc_id and chunk (an empty text has none); the first ``size``
     characters of the chunks, concatenated, give the text back.
     """
-    n = F.length("text")
-    ks = F.when(n > 0, F.sequence(F.lit(0), ((n - 1) / size).cast("int"))).otherwise(F.array().cast("array<int>"))
-    chunks = F.transform(
-        ks,
-        lambda k: F.struct(
-            k.cast("int").alias("chunk"),
-            (k * size).cast("int").alias("chunk_start"),
-            F.least(k * size + size + overlap, n).cast("int").alias("chunk_end"),
-            F.substring("text", k * size + 1, size + overlap).alias("chunk_text"),
-        ),
-    )
+    def chunks_of(n: Column) -> Column:
+        ks = F.when(n > 0, F.sequence(F.lit(0), ((n - 1) / size).cast("int"))).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            ks,
+            lambda k: F.struct(
+                k.cast("int").alias("chunk"),
+                (k * size).cast("int").alias("chunk_start"),
+                F.least(k * size + size + overlap, n).cast("int").alias("chunk_end"),
+                F.substring("text", k * size + 1, size + overlap).alias("chunk_text"),
+            ),
+        )
+
+    chunks = let(F.length("text"), chunks_of)
     # Chunks are built in the row and then exploded, so no row carries the
     # whole text along.
     return docs.select("doc_id", F.explode(chunks).alias("c")).select("doc_id", "c.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_ranges, mask_surfaces
-from ..functions.spans import slice_text
+from ..functions.spans import let, slice_text
 from .detect import builtin_rule_matches
 from .recognize import Gazetteer, confirmed_entities, name_candidate_spans
 
@@ -73,8 +73,10 @@ def resolve(text: Column, rule_spans: Column, model_spans: Column) -> Column:
     text or empty are ignored.  Returns spans sorted by start with
     ``source`` ('rule' or 'model') and ``surface`` (the text slice).
     """
-    n = F.length(text)
+    return let(F.length(text), lambda n: _resolve(text, n, rule_spans, model_spans))
 
+
+def _resolve(text: Column, n: Column, rule_spans: Column, model_spans: Column) -> Column:
     def candidate(c: Column, priority: int, source: str) -> Column:
         return F.struct(
             F.lit(priority).alias("priority"),

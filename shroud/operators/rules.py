@@ -27,10 +27,12 @@ MAX_RULES = 10_000
 
 def tokens(text: Column) -> Column:
     """Tokens with offsets; a single space between two tokens is no token."""
-    n = F.length(text)
-    return F.filter(
-        find_all(text, TOKEN_PATTERN),
-        lambda t: ~((t["surface"] == " ") & (t["start"] > 0) & (t["end"] < n)),
+    return let(
+        F.length(text),
+        lambda n: F.filter(
+            find_all(text, TOKEN_PATTERN),
+            lambda t: ~((t["surface"] == " ") & (t["start"] > 0) & (t["end"] < n)),
+        ),
     )
 
 
@@ -53,28 +55,39 @@ def step_predicate(step: dict, tok: Column) -> Column:
     attr = (step.get("attr") or "").upper()
     value = step.get("value")
     choices = step.get("choices")
-    surface = tok["surface"]
     options = list(choices) if choices else ([value] if value is not None else [])
-    if attr == "ORTH":
-        return surface.isin(*options) if options else F.lit(False)
-    if attr == "LOWER":
-        return F.lower(surface).isin(*options) if options else F.lit(False)
-    if attr == "SHAPE":
-        return shape(surface).isin(*options) if options else F.lit(False)
+    if attr in ("ORTH", "LOWER", "SHAPE"):
+        field = {"ORTH": "surface", "LOWER": "lower", "SHAPE": "shape"}[attr]
+        return tok[field].isin(*options) if options else F.lit(False)
     if attr == "LENGTH":
         if value is None:
             return F.lit(False)
-        return F.length(surface) == int(value)
-    flags = {"IS_DIGIT": r"^\p{Nd}+$", "IS_ALPHA": r"^\p{L}+$", "IS_SPACE": r"^\p{IsWhite_Space}+$"}
-    if attr in flags:
+        return tok["length"] == int(value)
+    if attr in ("IS_DIGIT", "IS_ALPHA", "IS_SPACE"):
         want = _truth(value)
         if want is None:
             return F.lit(False)
-        test = surface.rlike(flags[attr])
+        test = tok[attr.lower()]
         return test if want else ~test
     return F.lit(False)
 
 
+def token_attributes(tok: Column) -> Column:
+    """A token with every attribute a step can test, computed once."""
+    surface = tok["surface"]
+    return F.struct(
+        tok["start"].alias("start"),
+        tok["end"].alias("end"),
+        surface.alias("surface"),
+        F.lower(surface).alias("lower"),
+        shape(surface).alias("shape"),
+        F.length(surface).alias("length"),
+        surface.rlike(r"^\p{Nd}+$").alias("is_digit"),
+        surface.rlike(r"^\p{L}+$").alias("is_alpha"),
+        surface.rlike(r"^\p{IsWhite_Space}+$").alias("is_space"),
+    )
+
+
 def _fits(toks: Column, variant: list[dict]):
     def fits(i: Column) -> Column:
         cond = F.lit(True)
@@ -149,7 +162,7 @@ class TokenRules:
                 return F.array().cast("array<struct<start:int,end:int,surface:string,rule:string,label:string>>")
             return F.array_distinct(F.concat(*found))
 
-        return F.when(text.isNotNull(), let(tokens(text), over_tokens))
+        return F.when(text.isNotNull(), let(F.transform(tokens(text), token_attributes), over_tokens))
 
 
 def match_token_rules(docs: DataFrame, compiled: TokenRules) -> DataFrame:

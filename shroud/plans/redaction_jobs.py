@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_ranges, mask_surfaces, newly_masked
-from ..functions.spans import BLOCK, find_all
+from ..functions.spans import BLOCK, find_all, let
 from ..operators import detect, recognize, redaction, rules, stats
 from ..sources import mail as mail_source
 from ..sources import output
@@ -232,7 +232,7 @@ def mask_spans_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def newly_masked_positions(text, spans):
     """Number of positions covered by ``spans`` (clamped, union)."""
-    return detect.covered_length(spans, F.lit(0), F.length(text)).cast("bigint")
+    return let(F.length(text), lambda n: detect.covered_length(spans, F.lit(0), n)).cast("bigint")
 
 
 def mask_surfaces_document_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,3 +317,34 @@ def redaction_invariants_check(spark: SparkSession, folder: str) -> DataFrame:
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = Archive(spark, folder).archive_output()
     return out.where(F.col("redacted") == F.col("text")).select("doc_id", "path", "n_chars")
+
+
+def iterate_name_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat pass three on its own output until no document changes.
+
+    Each round works only on documents the previous round changed; the
+    state is checkpointed every round so lineage stays short.
+    """
+    from ..session import checkpoint_root
+
+    checkpoint_root(spark)
+    arc = Archive(spark, folder)
+    labels = arc.labels()
+    p2 = redaction.token_pass(_pass_one(arc), arc.token_tags, labels)
+    state = p2.select(
+        "doc_id", F.col("pass2").alias("text"), F.lit(0).alias("rounds"), F.lit(True).alias("active")
+    ).checkpoint()
+    while True:
+        moving = state.where("active")
+        stepped = redaction.name_recovery_pass(moving, arc.gazetteer, labels, source="text", target="next")
+        changed = F.col("next") != F.col("text")
+        updated = stepped.select(
+            "doc_id",
+            F.col("next").alias("text"),
+            (F.col("rounds") + changed.cast("int")).alias("rounds"),
+            changed.alias("active"),
+        )
+        state = state.where(~F.col("active")).unionByName(updated).checkpoint()
+        if state.where("active").limit(1).count() == 0:
+            break
+    return state.select("doc_id", F.col("text").alias("redacted"), F.col("rounds").cast("int").alias("rounds"))

@@ -17,6 +17,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Redaction is CPU-bound per row: keep post-shuffle partitions small
+        # enough that every core gets text to work on.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -33,10 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     the caller's session must name one, because a machine-local folder would
     not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     spark.sparkContext.setCheckpointDir(root)
+    root = spark.sparkContext.getCheckpointDir() or root
+    # The file-writing sinks use Python's file API, which takes plain paths.
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     return root.rstrip("/")
 
 

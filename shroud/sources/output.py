@@ -67,15 +67,28 @@ def check_collisions(rows: DataFrame, key: str = "output_path") -> None:
         raise OutputCollision("output collision: " + ", ".join(f"{r[key]} x{r['count']}" for r in clash))
 
 
-def _write_partition(folder: str):
+def _complete(target: str, data: bytes) -> bool:
+    try:
+        if os.path.getsize(target) != len(data):
+            return False
+        with open(target, "rb") as handle:
+            return handle.read() == data
+    except OSError:
+        return False
+
+
+def _write_partition(folder: str, skip_complete: bool = False):
     def write(rows) -> None:
         for row in rows:
             target = os.path.join(folder, row["output_path"])
+            data = (row["redacted"] or "").encode("utf-8")
+            if skip_complete and _complete(target, data):
+                continue
             directory = os.path.dirname(target)
             os.makedirs(directory, exist_ok=True)
             fd, temp = tempfile.mkstemp(prefix=".", suffix=TEMP_SUFFIX, dir=directory)
             with os.fdopen(fd, "wb") as handle:
-                handle.write((row["redacted"] or "").encode("utf-8"))
+                handle.write(data)
             os.replace(temp, target)
 
     return write
