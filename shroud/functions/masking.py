@@ -32,9 +32,10 @@ def mask_surfaces(text: Column, surfaces: Column) -> Column:
     (only then can an earlier mask create a new occurrence of it).
     """
     usable = F.filter(surfaces, lambda s: s.isNotNull() & (F.length(s) > 0))
-    ordered = F.when(
-        F.exists(usable, lambda s: s.contains(BLOCK)), usable
-    ).otherwise(F.array_distinct(usable))
+    ordered = let(
+        usable,
+        lambda u: F.when(F.exists(u, lambda s: s.contains(BLOCK)), u).otherwise(F.array_distinct(u)),
+    )
     return F.aggregate(ordered, text, lambda t, s: F.replace(t, s, blocks(F.length(s))))
 
 
@@ -74,7 +75,7 @@ def _mask_ranges(text: Column, n: Column, ranges: Column) -> Column:
 
         return let(scan(F.transform(rs, lambda r: r["end"]), larger), with_max)
 
-    return F.when(F.size(valid) == 0, text).otherwise(let(valid, assemble))
+    return let(valid, lambda v: F.when(F.size(v) == 0, text).otherwise(assemble(v)))
 
 
 def count_blocks(text: Column) -> Column:

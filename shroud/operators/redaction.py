@@ -98,13 +98,17 @@ def _resolve(text: Column, n: Column, rule_spans: Column, model_spans: Column) -
             F.transform(valid_models, lambda c: candidate(c, 1, "model")),
         )
     )
-    kept = F.aggregate(
-        ordered,
-        F.slice(ordered, 1, 0),
-        lambda acc, c: F.when(
-            F.exists(acc, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), acc
-        ).otherwise(F.concat(acc, F.array(c))),
-    )
+
+    def greedy(cands: Column) -> Column:
+        return F.aggregate(
+            cands,
+            F.slice(cands, 1, 0),
+            lambda acc, c: F.when(
+                F.exists(acc, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])), acc
+            ).otherwise(F.concat(acc, F.array(c))),
+        )
+
+    kept = let(ordered, greedy)
     return F.sort_array(
         F.transform(
             kept,

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_surfaces
+from ..functions.spans import let
 from ..operators import detect
 from ..operators.recognize import ALL_KINDS, Gazetteer
 from ..operators.redaction import MODEL_SPAN_TYPE, resolve
+from ..session import spread
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def rule_redaction(text: Column, matches: Column) -> Column:
@@ -27,9 +29,11 @@ def rule_redaction(text: Column, matches: Column) -> Column:
     surfaces, in start order, are masked at every occurrence.
     """
     by_rule = F.transform(matches, lambda m: F.struct(m["start"], m["end"], m["rule"].alias("label")))
-    kept = resolve(text, by_rule, F.array().cast(MODEL_SPAN_TYPE))
-    redacted = mask_surfaces(text, F.transform(kept, lambda s: s["surface"]))
-    return F.struct(redacted.alias("redacted"), F.coalesce(F.size(kept), F.lit(0)).cast("bigint").alias("n"))
+    def summarise(kept: Column) -> Column:
+        redacted = mask_surfaces(text, F.transform(kept, lambda s: s["surface"]))
+        return F.struct(redacted.alias("redacted"), F.coalesce(F.size(kept), F.lit(0)).cast("bigint").alias("n"))
+
+    return let(resolve(text, by_rule, F.array().cast(MODEL_SPAN_TYPE)), summarise)
 
 
 def redact_text_column(df: DataFrame, text: str, matches: Column, out: str, count: str) -> DataFrame:

@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input stored as one row group scans as a single task; then it is
+    worth one shuffle to use every core.  Inputs that already have as many
+    splits as the cluster has cores (any large table) are returned as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
