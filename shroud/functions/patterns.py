@@ -63,10 +63,21 @@ NAME_CANDIDATE = rf"\b(?:{NAME_FORM_A}|{NAME_FORM_B})\b"
 
 
 def compile_rule(pattern: str) -> str:
-    """Java regex for a rule: month placeholder and word boundaries filled in."""
-    return pattern.replace("<M>", MONTH).replace(r"\b", BOUNDARY)
+    """Java regex for a rule: month placeholder and word boundaries filled in.
+
+    Where the element next to a boundary is itself a word character (a
+    digit or a month word), the boundary is the one-sided test "no word
+    character on the other side", which means the same and is several times
+    cheaper to evaluate at every position than the general two-sided form.
+    """
+    # MONTH carries its own whole-word tests.
+    p = pattern.replace(r"\b\d", NOT_AFTER_WORD + r"\d").replace(r"\b<M>", "<M>")
+    if p.endswith(r"\b") and (p[:-2].endswith("}") or p[:-2].endswith(r"\d")):
+        p = p[:-2] + NOT_BEFORE_WORD
+    return p.replace("<M>", MONTH).replace(r"\b", BOUNDARY)
 
 
 PHONE_PATTERNS = {name: compile_rule(p) for name, p in PHONE_RULES.items()}
 DATE_PATTERNS = {name: compile_rule(p) for name, p in DATE_RULES.items()}
-NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE)
+# Both forms start with a capital, so the leading boundary is one-sided.
+NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE.replace(r"\b(?:", NOT_AFTER_WORD + "(?:", 1))

@@ -23,6 +23,7 @@ BOUNDARY = rf"(?:(?<={WORD})(?!{WORD})|(?<!{WORD})(?={WORD}))"
 BLOCK = "█"
 
 SPAN_TYPE = "array<struct<start:int,end:int,surface:string>>"
+_MARK = "\u0000"
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
@@ -87,34 +88,44 @@ def find_all(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with code-point offsets.
 
     Returns ``array<struct<start:int, end:int, surface:string>>`` in text
-    order.  ``regexp_extract_all`` yields the matches and ``split`` the text
-    between them; match i starts after gaps 0..i and matches 0..i-1, so the
-    offsets are a prefix sum of their lengths.  The pattern must not match
-    the empty string.  NULL text gives NULL.
+    order.  One ``regexp_replace`` wraps every match in NUL markers and a
+    single-character ``split`` cuts the text into gap, match, ..., gap; the
+    offsets are a prefix sum of the piece lengths.  (A text that already
+    holds NUL is cut with ``split`` and ``regexp_extract_all`` instead.)  The
+    pattern must not match the empty string.  NULL text gives NULL.
     """
 
-    def with_parts(parts: Column) -> Column:
-        matches = parts["m"]
-        gaps = parts["g"]
-        steps = F.transform(matches, lambda s, i: F.length(F.get(gaps, i)) + F.length(s))
-
+    def from_pieces(pieces: Column) -> Column:
+        # pieces alternate: gap, match, gap, match, ..., gap.
         def build(ends: Column) -> Column:
+            n_matches = ((F.size(pieces) - 1) / 2).cast("int")
             return F.transform(
-                matches,
-                lambda s, i: F.struct(
-                    (F.get(ends, i) - F.length(s)).cast("int").alias("start"),
-                    F.get(ends, i).cast("int").alias("end"),
-                    s.alias("surface"),
+                F.sequence(F.lit(0), n_matches - 1),
+                lambda k: F.struct(
+                    F.get(ends, 2 * k).cast("int").alias("start"),
+                    F.get(ends, 2 * k + 1).cast("int").alias("end"),
+                    F.get(pieces, 2 * k + 1).alias("surface"),
                 ),
             )
 
-        return let(scan(steps), build)
-
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(pattern), 0).alias("m"),
-        F.split(text, pattern, -1).alias("g"),
+        return F.when(F.size(pieces) <= 1, F.array().cast(SPAN_TYPE)).otherwise(
+            let(scan(F.transform(pieces, lambda s: F.length(s))), build)
+        )
+
+    # One regex pass: wrap every match in NUL markers, then split on NUL.
+    marked = F.split(F.regexp_replace(text, pattern, _MARK + "$0" + _MARK), _MARK, -1)
+    # A text that itself holds NUL takes two passes (gaps, then matches),
+    # interleaved into the same gap, match, ..., gap layout.
+    gaps = F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    interleaved = let(
+        found,
+        lambda f: F.flatten(
+            F.transform(gaps, lambda g, i: F.when(i < F.size(f), F.array(g, F.get(f, i))).otherwise(F.array(g)))
+        ),
     )
-    return F.when(text.isNotNull(), let(parts, with_parts))
+    pieces = F.when(text.contains(_MARK), interleaved).otherwise(marked)
+    return F.when(text.isNotNull(), let(pieces, from_pieces))
 
 
 def slice_text(text: Column, start: Column, end: Column) -> Column:

@@ -172,3 +172,13 @@ def test_output_names(spark, path, name, out):
         output_name(F.col("p")).alias("n"), output_path(F.col("p")).alias("o")
     ).first()
     assert (row.n, row.o) == (name, out)
+
+
+def test_find_all_text_holding_nul_uses_the_fallback(spark):
+    # Made-up text that holds NUL characters, the marker of the fast path.
+    text = "a\u0000 (555) 010-0001\u0000x (555) 010-0002"
+    spans = one(spark, find_all(F.col("t"), r"\(\d{3}\)\s*\d{3}-\d{4}"), "t string", text)
+    assert [(s.start, s.end, s.surface) for s in spans] == [
+        (3, 17, "(555) 010-0001"),
+        (20, 34, "(555) 010-0002"),
+    ]
