@@ -9,7 +9,9 @@ tab, newline, vertical tab, form feed or carriage return (Java's defaults).
 
 from __future__ import annotations
 
-from .spans import BOUNDARY, NOT_AFTER_WORD, NOT_BEFORE_WORD
+import re
+
+from .spans import BOUNDARY, NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD
 
 # English month names, the three-letter forms and "sept"; longer forms are
 # tried first so that the longest month word that fits is the one matched.
@@ -20,9 +22,31 @@ MONTH_NAMES = [
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 MONTH_EXTRA = ["sept"]
 
-_MONTH_ALTERNATION = "|".join(sorted(set(MONTH_NAMES + MONTH_EXTRA + MONTH_ABBREVIATIONS), key=lambda m: (-len(m), m)))
-# A month word: case-insensitive, and a whole word on both sides.
-MONTH = rf"{NOT_AFTER_WORD}(?i:{_MONTH_ALTERNATION}){NOT_BEFORE_WORD}"
+MONTH_WORDS = sorted(set(MONTH_NAMES + MONTH_EXTRA + MONTH_ABBREVIATIONS))
+
+
+def _trie(words: list[str]) -> str:
+    """A regex alternation of ``words`` shaped as a prefix tree.
+
+    Optional tails are greedy, so where several words fit at one place the
+    longest is tried first; a tree rejects a non-month letter after one
+    comparison instead of one per word.
+    """
+    heads: dict[str, list[str]] = {}
+    ends_here = "" in words
+    for w in words:
+        if w:
+            heads.setdefault(w[0], []).append(w[1:])
+    if not heads:
+        return ""
+    branches = [head + _trie(tails) for head, tails in sorted(heads.items())]
+    body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+    return f"(?:{body})?" if ends_here else body
+
+
+# A month word: case-insensitive, and a whole word on both sides.  The
+# one-letter lookahead first lets most positions fail at once.
+MONTH = rf"(?=[A-Za-z]){NOT_AFTER_WORD}(?i:{_trie(MONTH_WORDS)}){NOT_BEFORE_WORD}"
 
 # Phone rules: name -> pattern (label PHONE).
 PHONE_RULES = {
@@ -62,6 +86,11 @@ NAME_FORM_B = r"[A-Z][a-z]+(?:[-'][A-Z][a-z]+)?(?:\s[A-Z]\.?\s?[A-Z]?[a-z]*\.?)?
 NAME_CANDIDATE = rf"\b(?:{NAME_FORM_A}|{NAME_FORM_B})\b"
 
 
+def _digit_start(n: int) -> str:
+    rest = "" if n == 1 else (r"\d" if n == 2 else rf"\d{{{n - 1}}}")
+    return rf"\d(?<!{WORD}\d){rest}"
+
+
 def compile_rule(pattern: str) -> str:
     """Java regex for a rule: month placeholder and word boundaries filled in.
 
@@ -70,8 +99,10 @@ def compile_rule(pattern: str) -> str:
     character on the other side", which means the same and is several times
     cheaper to evaluate at every position than the general two-sided form.
     """
-    # MONTH carries its own whole-word tests.
-    p = pattern.replace(r"\b\d", NOT_AFTER_WORD + r"\d").replace(r"\b<M>", "<M>")
+    # A leading boundary before digits is checked after the first digit
+    # (cheap to reject), looking back past it; MONTH carries its own tests.
+    p = re.sub(r"\\b\\d\{(\d+)\}", lambda m: _digit_start(int(m.group(1))), pattern)
+    p = p.replace(r"\b\d", _digit_start(1)).replace(r"\b<M>", "<M>")
     if p.endswith(r"\b") and (p[:-2].endswith("}") or p[:-2].endswith(r"\d")):
         p = p[:-2] + NOT_BEFORE_WORD
     return p.replace("<M>", MONTH).replace(r"\b", BOUNDARY)
@@ -80,4 +111,4 @@ def compile_rule(pattern: str) -> str:
 PHONE_PATTERNS = {name: compile_rule(p) for name, p in PHONE_RULES.items()}
 DATE_PATTERNS = {name: compile_rule(p) for name, p in DATE_RULES.items()}
 # Both forms start with a capital, so the leading boundary is one-sided.
-NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE.replace(r"\b(?:", NOT_AFTER_WORD + "(?:", 1))
+NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE.replace(r"\b(?:", "(?=[A-Z])" + NOT_AFTER_WORD + "(?:", 1))

@@ -7,7 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from shroud.functions.patterns import DATE_PATTERNS, NAME_CANDIDATE_PATTERN, PHONE_PATTERNS
+from shroud.functions.patterns import DATE_RULES, NAME_CANDIDATE, PHONE_PATTERNS, PHONE_RULES
 from shroud.plans import quality, redaction_jobs, reports, shared_tables
 
 B = "█"
@@ -45,23 +45,38 @@ def test_sql_oracle(spark, data_root, name, scale):
     assert _norm(got) == _norm(expected)
 
 
+WORD = r"[\p{L}\p{Nd}_]"
+# A plain spelling of the rules, independent of the library's optimised
+# patterns: a two-sided boundary and a flat, longest-first month list.
+PLAIN_BOUNDARY = rf"(?:(?<={WORD})(?!{WORD})|(?<!{WORD})(?={WORD}))"
+MONTHS = (
+    "september|february|november|december|january|october|august|april|march|"
+    "sept|june|july|may|jan|feb|mar|apr|jun|jul|aug|sep|oct|nov|dec"
+)
+PLAIN_MONTH = rf"(?<!{WORD})(?i:{MONTHS})(?!{WORD})"
+
+
 def _python_pattern(java: str) -> str:
     # Java's \d and \s are ASCII; the regex module's are Unicode.
     return java.replace(r"\d", "[0-9]").replace(r"\s", "[ \\t\\n\\x0b\\f\\r]")
 
 
+def _plain(rule: str) -> str:
+    return _python_pattern(rule).replace("<M>", PLAIN_MONTH).replace(r"\b", PLAIN_BOUNDARY)
+
+
 def _texts(spark, folder):
     return {r.doc_id: r.text for r in redaction_jobs.ingest_mail_files(spark, folder).select("doc_id", "text").collect()}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_rule_matches_equal_brute_force(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     texts = _texts(spark, folder)
     expected = set()
-    for rules in (PHONE_PATTERNS, DATE_PATTERNS):
-        for name, pattern in rules.items():
-            compiled = regex.compile(_python_pattern(pattern))
+    for rules in (PHONE_RULES, DATE_RULES):
+        for name, rule in rules.items():
+            compiled = regex.compile(_plain(rule))
             for doc_id, text in texts.items():
                 for m in compiled.finditer(text):
                     expected.add((doc_id, name, m.start(), m.end(), m.group(0)))
@@ -74,7 +89,7 @@ def test_rule_matches_equal_brute_force(spark, data_root, scale):
 
 def test_name_candidates_equal_brute_force(spark, small):
     texts = _texts(spark, small)
-    compiled = regex.compile(_python_pattern(NAME_CANDIDATE_PATTERN))
+    compiled = regex.compile(_plain(NAME_CANDIDATE))
     expected = {
         (doc_id, i, m.start(), m.end(), m.group(0))
         for doc_id, text in texts.items()
