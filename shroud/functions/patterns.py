@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from .spans import BOUNDARY, NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD
+from .spans import BOUNDARY, NOT_AFTER_WORD, NOT_BEFORE_WORD, WORD, trie_alternation
 
 # English month names, the three-letter forms and "sept"; longer forms are
 # tried first so that the longest month word that fits is the one matched.
@@ -25,28 +25,9 @@ MONTH_EXTRA = ["sept"]
 MONTH_WORDS = sorted(set(MONTH_NAMES + MONTH_EXTRA + MONTH_ABBREVIATIONS))
 
 
-def _trie(words: list[str]) -> str:
-    """A regex alternation of ``words`` shaped as a prefix tree.
-
-    Optional tails are greedy, so where several words fit at one place the
-    longest is tried first; a tree rejects a non-month letter after one
-    comparison instead of one per word.
-    """
-    heads: dict[str, list[str]] = {}
-    ends_here = "" in words
-    for w in words:
-        if w:
-            heads.setdefault(w[0], []).append(w[1:])
-    if not heads:
-        return ""
-    branches = [head + _trie(tails) for head, tails in sorted(heads.items())]
-    body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
-    return f"(?:{body})?" if ends_here else body
-
-
 # A month word: case-insensitive, and a whole word on both sides.  The
 # one-letter lookahead first lets most positions fail at once.
-MONTH = rf"(?=[A-Za-z]){NOT_AFTER_WORD}(?i:{_trie(MONTH_WORDS)}){NOT_BEFORE_WORD}"
+MONTH = rf"(?=[A-Za-z]){NOT_AFTER_WORD}(?i:{trie_alternation(MONTH_WORDS)}){NOT_BEFORE_WORD}"
 
 # Phone rules: name -> pattern (label PHONE).
 PHONE_RULES = {

@@ -128,6 +128,29 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.when(text.isNotNull(), let(pieces, from_pieces))
 
 
+def trie_alternation(words: list[str]) -> str:
+    """A regex alternation of ``words`` shaped as a prefix tree.
+
+    Optional tails are greedy, so where several words fit at one place the
+    longest is tried first; a tree rejects a wrong character after one
+    comparison instead of one per word.  Characters other than letters,
+    digits and _ are escaped.
+    """
+
+    def esc(c: str) -> str:
+        return c if (c.isalnum() or c == "_") else "\\" + c if c.isascii() else c
+
+    heads: dict[str, list[str]] = {}
+    for w in words:
+        if w:
+            heads.setdefault(w[0], []).append(w[1:])
+    if not heads:
+        return ""
+    branches = [esc(head) + trie_alternation(tails) for head, tails in sorted(heads.items())]
+    body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+    return f"(?:{body})?" if "" in words else body
+
+
 def slice_text(text: Column, start: Column, end: Column) -> Column:
     """Code points ``[start, end)`` of ``text`` (0-based, clamped)."""
     s = F.greatest(start, F.lit(0))

@@ -10,7 +10,7 @@ through ``mapInPandas`` with the model loaded once per Python worker.
 from __future__ import annotations
 
 import json
-import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -18,12 +18,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.patterns import NAME_CANDIDATE_PATTERN
-from ..functions.spans import WORD, find_all, let, slice_text
+from ..functions.spans import WORD, find_all, let, slice_text, trie_alternation
 
 # Largest gazetteer that is inlined into the plan as a literal map.
 MAX_GAZETTEER_ENTRIES = 200_000
 
-_LEADING_WORD = re.compile(r"^[\w]+", re.UNICODE)
+
+
+def _is_word_char(c: str) -> bool:
+    # Same class as spans.WORD: a letter of any script, a decimal digit or _.
+    cat = unicodedata.category(c)
+    return cat.startswith("L") or cat == "Nd" or c == "_"
+
+
+def leading_word(phrase: str) -> str:
+    """The phrase's first maximal run of word characters (may be empty)."""
+    end = 0
+    while end < len(phrase) and _is_word_char(phrase[end]):
+        end += 1
+    return phrase[:end]
+
+
+def _whole_words(words: list[str], inside: str) -> str:
+    """Regex for any of ``words`` as a whole run of ``inside`` characters."""
+    firsts = "".join(sorted({w[0] for w in words}))
+    return rf"(?=[{firsts}])(?<!{inside})(?:{trie_alternation(sorted(set(words)))})(?!{inside})"
 _ENTRY_TYPE = "array<struct<phrase:string,label:string,n:int>>"
 _MATCH_TYPE = "array<struct<start:int,end:int,label:string,phrase:string>>"
 
@@ -72,12 +91,12 @@ class Gazetteer:
         for phrase, label, kind in self.entries:
             if kinds is not None and kind not in kinds:
                 continue
-            lead = _LEADING_WORD.match(phrase)
-            if lead is None:
+            lead = leading_word(phrase)
+            if not lead:
                 continue
-            groups.setdefault(lead.group(0), [])
-            if (phrase, label) not in groups[lead.group(0)]:
-                groups[lead.group(0)].append((phrase, label))
+            groups.setdefault(lead, [])
+            if (phrase, label) not in groups[lead]:
+                groups[lead].append((phrase, label))
         return _map_literal(
             {k: [{"phrase": p, "label": lab, "n": len(p)} for p, lab in v] for k, v in groups.items()},
             f"map<string,{_ENTRY_TYPE}>",
@@ -89,7 +108,11 @@ class Gazetteer:
         Sorted by start, then end, then label.
         """
         lookup = self._first_word_map(kinds)
-        words = find_all(text, f"{WORD}+")
+        keys = sorted({leading_word(p) for p, _, k in self.entries if kinds is None or k in kinds} - {""})
+        if not keys:
+            return F.when(text.isNotNull(), F.array().cast(_MATCH_TYPE))
+        # Only words that begin some phrase are found, as whole words.
+        words = find_all(text, _whole_words(keys, WORD))
 
         def hits(w: Column) -> Column:
             cands = F.coalesce(F.try_element_at(lookup, w["surface"]), F.array().cast(_ENTRY_TYPE))
@@ -111,6 +134,10 @@ class Gazetteer:
         found = F.flatten(F.transform(words, hits))
         return F.when(text.isNotNull(), F.sort_array(found))
 
+    def token_words(self) -> list[str]:
+        """Token-kind phrases that can equal a word (letters only)."""
+        return sorted({p for p, _, k in self.entries if k == "token" and p.isalpha()})
+
     def token_labels(self, word: Column) -> Column:
         """Labels of ``kind = 'token'`` entries equal to a whole word (may be empty)."""
         labels: dict[str, list[str]] = {}
@@ -145,7 +172,13 @@ def lexicon_tags(text: Column, gazetteer: Gazetteer) -> Column:
     word also carries X and the two are separated by exactly one space,
     otherwise ``B-X``.  ``array<struct<start,end,tag>>``.
     """
-    words = find_all(text, r"\p{L}+")
+    candidates = gazetteer.token_words()
+    if not candidates:
+        return F.when(text.isNotNull(), F.array().cast("array<struct<start:int,end:int,tag:string>>"))
+    # Only words that are token entries are found.  Another word between two
+    # of them would leave more than one space, so "the previous word" of a
+    # joined pair is always the previous entry found.
+    words = find_all(text, _whole_words(candidates, r"\p{L}"))
 
     def tag_all(ws: Column) -> Column:
         labelled = F.transform(

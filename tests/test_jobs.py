@@ -146,3 +146,56 @@ def test_chunks_rebuild_text(spark, small):
     for c in sorted(chunks, key=lambda c: (c.doc_id, c.chunk)):
         rebuilt[c.doc_id] = rebuilt.get(c.doc_id, "") + c.chunk_text[:2000]
     assert rebuilt == {k: v for k, v in texts.items() if v}
+
+
+def _word_char(c):
+    import unicodedata
+
+    cat = unicodedata.category(c)
+    return cat.startswith("L") or cat == "Nd" or c == "_"
+
+
+def _gazetteer_rows(spark, folder, kinds):
+    rows = spark.read.parquet(f"{folder}/gazetteer.parquet").collect()
+    return {(r.phrase.strip(), r.label) for r in rows if r.kind in kinds and r.phrase and r.phrase.strip() and r.label}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_recognize_gazetteer_equals_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    texts = _texts(spark, folder)
+    expected = set()
+    for phrase, label in _gazetteer_rows(spark, folder, {"phrase", "token"}):
+        for doc_id, text in texts.items():
+            at = text.find(phrase)
+            while at >= 0:
+                end = at + len(phrase)
+                before_ok = at == 0 or not _word_char(text[at - 1])
+                after_ok = end == len(text) or not _word_char(text[end])
+                if before_ok and after_ok:
+                    expected.add((doc_id, at, end, label, phrase))
+                at = text.find(phrase, at + 1)
+    got = {tuple(r) for r in redaction_jobs.recognize_gazetteer(spark, folder).collect()}
+    assert expected and got == expected
+
+
+def test_tag_tokens_lexicon_equals_brute_force(spark, small):
+    texts = _texts(spark, small)
+    labels = {}
+    for phrase, label in _gazetteer_rows(spark, small, {"token"}):
+        labels.setdefault(phrase, set()).add(label)
+    expected = set()
+    for doc_id, text in texts.items():
+        words = [(m.start(), m.end(), m.group(0)) for m in regex.finditer(r"\p{L}+", text)]
+        prev = None
+        for start, end, word in words:
+            for lab in labels.get(word, ()):
+                joined = (
+                    prev is not None
+                    and lab in labels.get(prev[2], ())
+                    and text[prev[1]:start] == " "
+                )
+                expected.add((doc_id, start, end, ("I-" if joined else "B-") + lab))
+            prev = (start, end, word)
+    got = {tuple(r) for r in redaction_jobs.tag_tokens_lexicon(spark, small).collect()}
+    assert expected and got == expected
