@@ -282,33 +282,79 @@ def recognize_with_model(
     callable taking a text and yielding dicts with ``start``, ``end`` and
     ``label`` (offsets in that text).  With ``chunk_size`` the text is cut
     into overlapping chunks first (see :func:`chunk_texts`), offsets are
-    shifted back into the whole text, and a span found in two chunks is
-    reported once.  Only doc_id and text cross to Python, in Arrow batches.
+    shifted back into the whole text, and each chunk keeps only the spans
+    that start in the part it owns: its ``chunk_size`` characters shifted
+    right by half the overlap (the first chunk from 0, the last to the end).
+    Every span thus comes from one chunk, with at least half the overlap of
+    context on either side, and spans that run into a chunk's cut end are
+    dropped there.  Only ids, offsets and text cross to Python, in Arrow
+    batches.
     """
     if chunk_size is not None:
-        pieces = chunk_texts(docs, chunk_size, overlap).select(
-            "doc_id", F.col("chunk_start").alias("offset"), F.col("chunk_text").alias("text")
+        with_len = docs.withColumn("n", F.length("text"))
+        half = overlap // 2
+        last = F.col("chunk_end") >= F.col("n")
+        pieces = chunk_texts(with_len, chunk_size, overlap).join(with_len.select("doc_id", "n"), "doc_id").select(
+            "doc_id",
+            F.col("chunk_start").alias("offset"),
+            F.when(F.col("chunk") == 0, F.lit(0)).otherwise(F.col("chunk_start") + half).alias("owned_start"),
+            F.when(last, F.lit(1 << 30)).otherwise(F.col("chunk_start") + chunk_size + half).alias("owned_end"),
+            F.when(last, F.lit(1 << 30)).otherwise(F.col("chunk_end")).alias("cut"),
+            F.col("chunk_text").alias("text"),
         )
     else:
-        pieces = docs.select("doc_id", F.lit(0).alias("offset"), "text")
+        big = F.lit(1 << 30)
+        pieces = docs.select(
+            "doc_id", F.lit(0).alias("offset"), F.lit(0).alias("owned_start"), big.alias("owned_end"), big.alias("cut"), "text"
+        )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _worker_model(model_factory)
         for batch in batches:
             rows = []
-            for doc_id, offset, text in zip(batch["doc_id"], batch["offset"], batch["text"]):
+            for doc_id, offset, owned_start, owned_end, cut, text in zip(
+                batch["doc_id"], batch["offset"], batch["owned_start"], batch["owned_end"], batch["cut"], batch["text"]
+            ):
                 if text is None:
                     continue
                 for ent in model(text):
-                    rows.append(
-                        (int(doc_id), int(ent["start"]) + int(offset), int(ent["end"]) + int(offset), ent.get("label"), float(ent.get("score", 1.0)))
-                    )
+                    start, end = int(ent["start"]) + int(offset), int(ent["end"]) + int(offset)
+                    if start < owned_start or start >= owned_end or end >= cut:
+                        continue
+                    rows.append((int(doc_id), start, end, ent.get("label"), float(ent.get("score", 1.0))))
             yield pd.DataFrame(rows, columns=["doc_id", "span_start", "span_end", "label", "score"])
 
     out = pieces.mapInPandas(run, "doc_id bigint, span_start int, span_end int, label string, score double")
     return out.groupBy("doc_id", "span_start", "span_end", "label").agg(F.max("score").alias("score"))
 
 
+def tag_tokens_with_model(
+    docs: DataFrame,
+    model_factory: Callable[[], Callable[[str], Iterable[dict]]],
+    chunk_size: int = 2000,
+    overlap: int = 200,
+) -> DataFrame:
+    """Run a user BIO token tagger over overlapping chunks of every text.
+
+    The model returns dicts with ``start``, ``end``, ``tag`` (or ``label``)
+    and optionally ``score`` for one chunk; offsets are shifted into the
+    whole text and a token seen in two chunks is reported once with its best
+    score.  Columns: doc_id, span_start, span_end, tag, score.
+    """
+
+    def factory() -> Callable[[str], Iterable[dict]]:
+        model = model_factory()
+
+        def tags(text: str) -> Iterable[dict]:
+            for t in model(text):
+                yield {"start": t["start"], "end": t["end"], "label": t.get("tag", t.get("label")), "score": t.get("score", 1.0)}
+
+        return tags
+
+    spans = recognize_with_model(docs, factory, chunk_size=chunk_size, overlap=overlap)
+    return spans.withColumnRenamed("label", "tag")
+
+
 _MODELS: dict[int, Callable] = {}
 
 
