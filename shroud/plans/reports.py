@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from ..operators import redaction, stats
 from ..operators.recognize import RECOGNISER_KINDS, clean_gazetteer
+from ..session import utc_day
 from .archive import ALL_CATEGORIES, Archive
 
 SALT_BUCKETS = 64
+# Estimates below this are replaced by exact counts (HLL is exact-ish, not exact).
+EXACT_BELOW = 200
 
 
 def _selected(arc: Archive, categories=ALL_CATEGORIES) -> DataFrame:
@@ -60,7 +63,7 @@ def names_across_mailboxes(spark: SparkSession, folder: str) -> DataFrame:
 def label_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     arc = Archive(spark, folder)
     per_doc = stats.entity_stats(_selected(arc))
-    month = F.trunc(F.to_date(F.col("modified_at")), "month")
+    month = F.trunc(utc_day(F.col("modified_at")), "month")
     joined = per_doc.join(arc.docs.select("doc_id", "modified_at"), "doc_id")
     return joined.groupBy(month.alias("month"), "label").agg(
         F.sum("n").alias("n_detections"), F.count_distinct("doc_id").alias("n_files")
@@ -124,9 +127,23 @@ GROUP BY mailbox
 
 
 def approx_distinct_names_per_mailbox(spark: SparkSession, folder: str) -> DataFrame:
-    spans = _selected_persons(Archive(spark, folder))
-    # HyperLogLog++ with 1% relative standard deviation; small counts are exact.
-    return spans.groupBy("mailbox").agg(F.approx_count_distinct("surface", 0.01).alias("approx_distinct"))
+    """HyperLogLog++ estimates per mailbox (1% relative standard deviation),
+    replaced by an exact count where the estimate is small.
+
+    The exact pass touches only mailboxes estimated below EXACT_BELOW names,
+    whose distinct (mailbox, surface) pairs are few by construction.
+    """
+    spans = _selected_persons(Archive(spark, folder)).select("mailbox", "surface")
+    approx = spans.groupBy("mailbox").agg(F.approx_count_distinct("surface", 0.01).alias("approx"))
+    small = approx.where(F.col("approx") < EXACT_BELOW).select("mailbox")
+    exact = (
+        spans.join(small, "mailbox", "left_semi")
+        .distinct()
+        .groupBy("mailbox")
+        .agg(F.count("*").alias("exact"))
+    )
+    joined = approx.join(exact, "mailbox", "left")
+    return joined.select("mailbox", F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct"))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

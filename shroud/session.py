@@ -29,6 +29,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts) -> "Column":
+    """Calendar day (DATE) of a timestamp in UTC, whatever the session time zone."""
+    from pyspark.sql import functions as F
+
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 

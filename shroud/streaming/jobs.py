@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import detect, redaction
 from ..plans.archive import Archive
-from ..session import scratch_path
+from ..session import DAY_MICROS, scratch_path, utc_day
 from ..sources import mail as mail_source
 from ..sources import output
 
@@ -203,7 +203,7 @@ def stream_mailbox_sessions(spark: SparkSession, folder: str) -> DataFrame:
     listing = stream_dedupe_listings(spark, folder).select("mailbox", "modified_at")
     gap = F.lit(30 * 60 * 1_000_000)
     t = F.unix_micros("modified_at")
-    rows = listing.withColumn("t", t).withColumn("bucket", F.date_trunc("month", "modified_at"))
+    rows = listing.withColumn("t", t).withColumn("bucket", F.trunc(utc_day(F.col("modified_at")), "month"))
     bounds = rows.groupBy("mailbox", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     order_b = Window.partitionBy("mailbox").orderBy("bucket")
     bounds = bounds.withColumn("prev_last", F.lag("last_t").over(order_b))
@@ -241,7 +241,7 @@ def stream_daily_detections_watermark(spark: SparkSession, folder: str, delay_ho
     arc = Archive(spark, folder)
     docs = arc.docs.select("doc_id", "modified_at", "text").join(listing, "doc_id")
     t = F.unix_micros("modified_at")
-    rows = docs.withColumn("t", t).withColumn("aday", F.to_date("arrived_at"))
+    rows = docs.withColumn("t", t).withColumn("aday", utc_day(F.col("arrived_at")))
     per_day = rows.groupBy("aday").agg(F.max("t").alias("day_max"))
     per_day = per_day.withColumn(
         "before", F.max("day_max").over(Window.orderBy("aday").rowsBetween(Window.unboundedPreceding, -1))
@@ -250,8 +250,8 @@ def stream_daily_detections_watermark(spark: SparkSession, folder: str, delay_ho
     ranked = rows.join(F.broadcast(per_day.select("aday", "before")), "aday").withColumn(
         "seen", F.greatest(F.max("t").over(w), F.col("before"))
     )
-    day = F.to_date("modified_at")
-    day_end = F.unix_micros(F.to_timestamp(F.date_add(day, 1)))
+    day = utc_day(F.col("modified_at"))
+    day_end = (F.unix_date(day) + 1).cast("long") * F.lit(DAY_MICROS)
     watermark = F.col("seen") - F.lit(delay_hours * 3600 * 1_000_000)
     flagged = ranked.withColumn("dropped", F.col("seen").isNotNull() & (day_end <= watermark))
     flagged = flagged.withColumn("has_phone", F.size(detect.phone_matches(F.col("text"))) > 0).withColumn(

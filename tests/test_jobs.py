@@ -199,3 +199,26 @@ def test_tag_tokens_lexicon_equals_brute_force(spark, small):
             prev = (start, end, word)
     got = {tuple(r) for r in redaction_jobs.tag_tokens_lexicon(spark, small).collect()}
     assert expected and got == expected
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    import datetime
+
+    from shroud.session import utc_day
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        ts = datetime.datetime(2001, 7, 1, 2, 30, tzinfo=datetime.timezone.utc)
+        day = spark.createDataFrame([(ts,)], "t timestamp").select(utc_day(F.col("t")).alias("d")).first().d
+        assert day == datetime.date(2001, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_small_distinct_counts_are_exact(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r.mailbox: r.approx_distinct for r in reports.approx_distinct_names_per_mailbox(spark, folder).collect()}
+    spans = reports._selected_persons(reports.Archive(spark, folder))
+    exact = {r.mailbox: r.n for r in spans.groupBy("mailbox").agg(F.count_distinct("surface").alias("n")).collect()}
+    assert got and got == exact
