@@ -50,8 +50,10 @@ def group_tags(token_tags: DataFrame, tags: Iterable[str] | None = None) -> Data
     rows = token_tags.select("doc_id", "span_start", "span_end", "tag")
     if tags is not None:
         rows = rows.where(F.col("tag").isin(*_labels(tags)))
-    return rows.distinct().groupBy("doc_id").agg(
-        F.collect_list(
+    # collect_set removes repeats (for instance a tag reported by two
+    # overlapping chunks) map-side, so the tag rows are shuffled once.
+    return rows.groupBy("doc_id").agg(
+        F.collect_set(
             F.struct(F.col("span_start").alias("start"), F.col("span_end").alias("end"), F.col("tag").alias("tag"))
         ).alias("tags")
     )
