@@ -195,15 +195,15 @@ def stream_mailbox_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     The deduplicated listing is kept by a stream; sessions are then cut
     exactly over the whole history.  To keep one busy mailbox out of a
-    single task, rows are grouped by mailbox and month: each month's first
-    row looks back to the previous month's last time through a small
-    per-month table, and session numbers are offset by the count of
-    sessions in earlier months.
+    single task, rows are grouped by mailbox and UTC day: each day's first
+    row looks back to the previous day's last time through a small per-day
+    table, and session numbers are offset by the count of sessions started
+    on earlier days.
     """
     listing = stream_dedupe_listings(spark, folder).select("mailbox", "modified_at")
     gap = F.lit(30 * 60 * 1_000_000)
     t = F.unix_micros("modified_at")
-    rows = listing.withColumn("t", t).withColumn("bucket", F.trunc(utc_day(F.col("modified_at")), "month"))
+    rows = listing.withColumn("t", t).withColumn("bucket", utc_day(F.col("modified_at")))
     bounds = rows.groupBy("mailbox", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     order_b = Window.partitionBy("mailbox").orderBy("bucket")
     bounds = bounds.withColumn("prev_last", F.lag("last_t").over(order_b))
@@ -234,20 +234,22 @@ def stream_daily_detections_watermark(spark: SparkSession, folder: str, delay_ho
     Rows are taken in arrival order (ties by doc_id); a row's watermark is
     the greatest file time among earlier rows minus ``delay_hours``, and a
     row whose day has ended by then is dropped and counted as such.  The
-    running maximum is computed per arrival day, with earlier days carried
-    in through a small per-day table, so no task sees the whole stream.
+    running maximum is computed per arrival hour, with earlier hours carried
+    in through a small per-hour table, so no task sees the whole stream.
     """
     listing = stream_dedupe_listings(spark, folder).select("doc_id", "arrived_at")
     arc = Archive(spark, folder)
     docs = arc.docs.select("doc_id", "modified_at", "text").join(listing, "doc_id")
     t = F.unix_micros("modified_at")
-    rows = docs.withColumn("t", t).withColumn("aday", utc_day(F.col("arrived_at")))
-    per_day = rows.groupBy("aday").agg(F.max("t").alias("day_max"))
-    per_day = per_day.withColumn(
-        "before", F.max("day_max").over(Window.orderBy("aday").rowsBetween(Window.unboundedPreceding, -1))
+    hour = F.floor(F.unix_micros("arrived_at") / F.lit(3600 * 1_000_000))
+    rows = docs.withColumn("t", t).withColumn("ahour", hour)
+    # One row per arrival hour: small enough for an unpartitioned window.
+    per_hour = rows.groupBy("ahour").agg(F.max("t").alias("hour_max"))
+    per_hour = per_hour.withColumn(
+        "before", F.max("hour_max").over(Window.orderBy("ahour").rowsBetween(Window.unboundedPreceding, -1))
     )
-    w = Window.partitionBy("aday").orderBy("arrived_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.join(F.broadcast(per_day.select("aday", "before")), "aday").withColumn(
+    w = Window.partitionBy("ahour").orderBy("arrived_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.join(per_hour.select("ahour", "before"), "ahour").withColumn(
         "seen", F.greatest(F.max("t").over(w), F.col("before"))
     )
     day = utc_day(F.col("modified_at"))
