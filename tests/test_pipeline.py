@@ -79,3 +79,36 @@ def test_passes_one_and_two_and_report(spark, data_root, scale):
         stem = regex.sub(r"(?<=.)\.[^.]*$", "", paths[doc_id].rsplit("/", 1)[1])
         folder_part = paths[doc_id][len("/data/maildir/"):].rsplit("/", 1)[0]
         assert reports[doc_id] == f"File: /out/{folder_part}/{stem}.censored\n" + "".join(lines) + "\n"
+
+
+def test_name_recovery_pass_equals_brute_force(spark, small):
+    from shroud.functions.patterns import NAME_CANDIDATE
+
+    from .test_jobs import _word_char
+
+    entries = set()
+    for r in spark.read.parquet(f"{small}/gazetteer.parquet").collect():
+        if r.phrase and r.phrase.strip() and r.label in ALL_LABELS:
+            entries.add((r.phrase.strip(), r.label))
+    pass_two = {r.doc_id: r.redacted for r in redaction_jobs.token_pass(spark, small).collect()}
+    got = {r.doc_id: r.redacted for r in redaction_jobs.name_recovery_pass(spark, small).collect()}
+    candidate = regex.compile(_plain(NAME_CANDIDATE))
+
+    def found_in(c):
+        hits = []
+        for phrase, label in entries:
+            at = c.find(phrase)
+            while at >= 0:
+                end = at + len(phrase)
+                if (at == 0 or not _word_char(c[at - 1])) and (end == len(c) or not _word_char(c[end])):
+                    hits.append((at, end, label, phrase))
+                at = c.find(phrase, at + 1)
+        return [h[3] for h in sorted(hits)]
+
+    changed = 0
+    for doc_id, text in pass_two.items():
+        names = [p for m in candidate.finditer(text) for p in found_in(m.group(0))]
+        expected = _mask_surfaces(text, names)
+        changed += expected != text
+        assert got[doc_id] == expected
+    assert changed > 0
