@@ -196,6 +196,7 @@ def link_name_variants(spark: SparkSession, folder: str, enumerate_up_to: int =
         .select("surface")
         .distinct()
         .withColumn("words", F.array_sort(F.array_distinct(F.regexp_extract_all("surface", F.lit(r"\p{L}{2,}"), 0))))
+        .checkpoint()
     )
     linkable = surfaces.where(F.size("words") > 0)
     a = linkable.select(F.col("surface").alias("a"), F.col("words").alias("key"))

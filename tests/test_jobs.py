@@ -222,3 +222,30 @@ def test_small_distinct_counts_are_exact(spark, data_root):
     spans = reports._selected_persons(reports.Archive(spark, folder))
     exact = {r.mailbox: r.n for r in spans.groupBy("mailbox").agg(F.count_distinct("surface").alias("n")).collect()}
     assert got and got == exact
+
+
+def test_link_name_variants_equals_union_find(spark, small):
+    rows = reports.link_name_variants(spark, small).collect()
+    surfaces = [r.surface for r in rows]
+    assert len(surfaces) == len(set(surfaces)) and surfaces
+    words = {s: set(regex.findall(r"\p{L}{2,}", s)) for s in surfaces}
+    parent = {s: s for s in surfaces}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in surfaces:
+        for b in surfaces:
+            if a != b and words[a] and words[a] <= words[b]:
+                ra, rb = find(a), find(b)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for s in surfaces:
+        groups.setdefault(find(s), []).append(s)
+    expected = {s: (min(g), len(g)) for g in groups.values() for s in g}
+    assert {r.surface: (r.group_id, r.group_size) for r in rows} == expected
+    assert any(size > 1 for _, size in expected.values())
