@@ -1,4 +1,8 @@
-"""Column helpers on small rows built here, including odd ones."""
+"""Column helpers on small rows built here, including odd ones.
+
+All names, phone numbers (in the fictional 555-01xx range) and sentences in
+these vectors are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
