@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shroud") -> SparkSession:
@@ -39,24 +39,36 @@ def utc_day(ts) -> "Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and scratch tables.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables, as a URI or path.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    the caller's session must name one, because a machine-local folder would
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder; the session must name one, because a machine-local folder would
     not survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    spark.sparkContext.setCheckpointDir(root)
-    root = spark.sparkContext.getCheckpointDir() or root
-    # The file-writing sinks use Python's file API, which takes plain paths.
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder as a plain path, for sinks that use Python's file API."""
+    root = shared_root(spark)
+    return root.removeprefix("file://").removeprefix("file:") if root.startswith("file:") else root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
