@@ -59,7 +59,7 @@ def base_spans(text: Column) -> Column:
     checks = [
         (EMAIL, lambda s: F.lit(True)),
         (IP, lambda s: s.rlike(rf"^{PART}(?:\.{PART}){{3}}$")),
-        (CARD, lambda s: n(s).between(12, 19) & F.luhn_check(_digits(s))),
+        (CARD, lambda s: n(s).between(12, 19) & F.call_function("luhn_check", _digits(s))),
         (PHONE, lambda s: n(s).between(9, 15)),
     ]
 
