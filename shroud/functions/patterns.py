@@ -56,15 +56,11 @@ DATE_RULES = {
 # Phone-like digit groups, used to find formats that no phone rule covers.
 PHONE_LIKE = r"\+?\(?\d{1,4}\)?(?:[ .-]?\(?\d{2,4}\)?){2,4}"
 
-# Name candidates: capitalised phrases, first form that matches wins.
-# Form A: [Capitalised word, optional comma, one space] Capital, lower-case
+# Name candidates, capitalised phrases: [Capitalised word, optional comma, one space] Capital, lower-case
 # letters, optional stop; optional separator (one space, or optional space,
 # capital and hyphen); optional capital, lower-case letters, optional stop.
-NAME_FORM_A = r"(?:[A-Z][a-z]+,?\s)?[A-Z][a-z]*\.?(?:\s|\s?[A-Z]-)?[A-Z]?[a-z]*\.?"
-# Form B: capitalised word, optional hyphen or apostrophe and capitalised
-# word, then optionally an initial and a surname.
-NAME_FORM_B = r"[A-Z][a-z]+(?:[-'][A-Z][a-z]+)?(?:\s[A-Z]\.?\s?[A-Z]?[a-z]*\.?)?"
-NAME_CANDIDATE = rf"\b(?:{NAME_FORM_A}|{NAME_FORM_B})\b"
+NAME_FORM = r"(?:[A-Z][a-z]+,?\s)?[A-Z][a-z]*\.?(?:\s|\s?[A-Z]-)?[A-Z]?[a-z]*\.?"
+NAME_CANDIDATE = rf"\b(?:{NAME_FORM})\b"
 
 
 def _digit_start(n: int) -> str:
@@ -91,5 +87,5 @@ def compile_rule(pattern: str) -> str:
 
 PHONE_PATTERNS = {name: compile_rule(p) for name, p in PHONE_RULES.items()}
 DATE_PATTERNS = {name: compile_rule(p) for name, p in DATE_RULES.items()}
-# Both forms start with a capital, so the leading boundary is one-sided.
+# A name starts with a capital, so the leading boundary is one-sided.
 NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE.replace(r"\b(?:", "(?=[A-Z])" + NOT_AFTER_WORD + "(?:", 1))

@@ -9,11 +9,13 @@ through ``mapInPandas`` with the model loaded once per Python worker.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,24 @@ def _is_word_char(c: str) -> bool:
     return cat.startswith("L") or cat == "Nd" or c == "_"
 
 
-def leading_word(phrase: str) -> str:
-    """The phrase's first maximal run of word characters (may be empty)."""
-    end = 0
+def first_word(phrase: str) -> tuple[int, str]:
+    """The phrase's first maximal run of word characters (may be empty) and where it begins."""
+    at = 0
+    while at < len(phrase) and not _is_word_char(phrase[at]):
+        at += 1
+    end = at
     while end < len(phrase) and _is_word_char(phrase[end]):
         end += 1
-    return phrase[:end]
+    return at, phrase[at:end]
 
 
 def _whole_words(words: list[str], inside: str) -> str:
     """Regex for any of ``words`` as a whole run of ``inside`` characters."""
     firsts = "".join(sorted({w[0] for w in words}))
     return rf"(?=[{firsts}])(?<!{inside})(?:{trie_alternation(sorted(set(words)))})(?!{inside})"
-_ENTRY_TYPE = "array<struct<phrase:string,label:string,n:int>>"
+
+
+_ENTRY_TYPE = "array<struct<phrase:string,label:string,n:int,at:int>>"
 _MATCH_TYPE = "array<struct<start:int,end:int,label:string,phrase:string>>"
 
 
@@ -70,7 +77,8 @@ class Gazetteer:
 
     ``entries`` are ``(phrase, label, kind)`` triples.  A phrase occurs where
     its code points appear in the text and the characters before and after
-    (if any) are not word characters; occurrences may overlap or nest.
+    (if any) are not word characters; occurrences may overlap or nest.  A
+    phrase without any word character is never found.
     """
 
     def __init__(self, entries: Iterable[tuple[str, str, str]]):
@@ -91,14 +99,14 @@ class Gazetteer:
         for phrase, label, kind in self.entries:
             if kinds is not None and kind not in kinds:
                 continue
-            lead = leading_word(phrase)
+            _, lead = first_word(phrase)
             if not lead:
                 continue
             groups.setdefault(lead, [])
             if (phrase, label) not in groups[lead]:
                 groups[lead].append((phrase, label))
         return _map_literal(
-            {k: [{"phrase": p, "label": lab, "n": len(p)} for p, lab in v] for k, v in groups.items()},
+            {k: [{"phrase": p, "label": lab, "n": len(p), "at": first_word(p)[0]} for p, lab in v] for k, v in groups.items()},
             f"map<string,{_ENTRY_TYPE}>",
         )
 
@@ -108,24 +116,26 @@ class Gazetteer:
         Sorted by start, then end, then label.
         """
         lookup = self._first_word_map(kinds)
-        keys = sorted({leading_word(p) for p, _, k in self.entries if kinds is None or k in kinds} - {""})
+        keys = sorted({first_word(p)[1] for p, _, k in self.entries if kinds is None or k in kinds} - {""})
         if not keys:
             return F.when(text.isNotNull(), F.array().cast(_MATCH_TYPE))
-        # Only words that begin some phrase are found, as whole words.
+        # Only words that come first in some phrase are found, as whole words.
         words = find_all(text, _whole_words(keys, WORD))
 
         def hits(w: Column) -> Column:
             cands = F.coalesce(F.try_element_at(lookup, w["surface"]), F.array().cast(_ENTRY_TYPE))
+            start = lambda c: w["start"] - c["at"]
             ok = F.filter(
                 cands,
-                lambda c: (slice_text(text, w["start"], w["start"] + c["n"]) == c["phrase"])
-                & ~slice_text(text, w["start"] + c["n"], w["start"] + c["n"] + 1).rlike(WORD),
+                lambda c: (slice_text(text, start(c), start(c) + c["n"]) == c["phrase"])
+                & ~slice_text(text, start(c) + c["n"], start(c) + c["n"] + 1).rlike(WORD)
+                & ((c["at"] == 0) | ~slice_text(text, start(c) - 1, start(c)).rlike(WORD)),
             )
             return F.transform(
                 ok,
                 lambda c: F.struct(
-                    w["start"].alias("start"),
-                    (w["start"] + c["n"]).cast("int").alias("end"),
+                    start(c).cast("int").alias("start"),
+                    (start(c) + c["n"]).cast("int").alias("end"),
                     c["label"].alias("label"),
                     c["phrase"].alias("phrase"),
                 ),
@@ -286,8 +296,8 @@ def recognize_with_model(
     that start in the part it owns: its ``chunk_size`` characters shifted
     right by half the overlap (the first chunk from 0, the last to the end).
     Every span thus comes from one chunk, with at least half the overlap of
-    context on either side, and spans that run into a chunk's cut end are
-    dropped there.  Only ids, offsets and text cross to Python, in Arrow
+    context on either side; one that reaches a chunk's cut end is kept as far
+    as the chunk shows it.  Only ids, offsets and text cross to Python, in Arrow
     batches.
     """
     if chunk_size is not None:
@@ -299,27 +309,28 @@ def recognize_with_model(
             F.col("chunk_start").alias("offset"),
             F.when(F.col("chunk") == 0, F.lit(0)).otherwise(F.col("chunk_start") + half).alias("owned_start"),
             F.when(last, F.lit(1 << 30)).otherwise(F.col("chunk_start") + chunk_size + half).alias("owned_end"),
-            F.when(last, F.lit(1 << 30)).otherwise(F.col("chunk_end")).alias("cut"),
             F.col("chunk_text").alias("text"),
         )
     else:
         big = F.lit(1 << 30)
         pieces = docs.select(
-            "doc_id", F.lit(0).alias("offset"), F.lit(0).alias("owned_start"), big.alias("owned_end"), big.alias("cut"), "text"
+            "doc_id", F.lit(0).alias("offset"), F.lit(0).alias("owned_start"), big.alias("owned_end"), "text"
         )
 
+    key = hashlib.sha256(cloudpickle.dumps(model_factory)).hexdigest()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _worker_model(model_factory)
+        model = _worker_model(key, model_factory)
         for batch in batches:
             rows = []
-            for doc_id, offset, owned_start, owned_end, cut, text in zip(
-                batch["doc_id"], batch["offset"], batch["owned_start"], batch["owned_end"], batch["cut"], batch["text"]
+            for doc_id, offset, owned_start, owned_end, text in zip(
+                batch["doc_id"], batch["offset"], batch["owned_start"], batch["owned_end"], batch["text"]
             ):
                 if text is None:
                     continue
                 for ent in model(text):
                     start, end = int(ent["start"]) + int(offset), int(ent["end"]) + int(offset)
-                    if start < owned_start or start >= owned_end or end >= cut:
+                    if start < owned_start or start >= owned_end:
                         continue
                     rows.append((int(doc_id), start, end, ent.get("label"), float(ent.get("score", 1.0))))
             yield pd.DataFrame(rows, columns=["doc_id", "span_start", "span_end", "label", "score"])
@@ -355,13 +366,14 @@ def tag_tokens_with_model(
     return spans.withColumnRenamed("label", "tag")
 
 
-_MODELS: dict[int, Callable] = {}
+_MODELS: dict[str, Callable] = {}
 
 
-def _worker_model(factory: Callable[[], Callable]) -> Callable:
-    # Python workers are reused across tasks, so the model loads once each.
-    key = id(factory)
+def _worker_model(key: str, factory: Callable[[], Callable]) -> Callable:
+    # Python workers are reused across tasks, which each get a new copy of the
+    # factory: the key tells that it is the same.  A new model replaces the old.
     if key not in _MODELS:
+        _MODELS.clear()
         _MODELS[key] = factory()
     return _MODELS[key]
 

@@ -17,8 +17,6 @@ from ..session import utc_day
 from .archive import ALL_CATEGORIES, Archive
 
 SALT_BUCKETS = 64
-# Estimates below this are replaced by exact counts (HLL is exact-ish, not exact).
-EXACT_BELOW = 200
 
 
 def _selected(arc: Archive, categories=ALL_CATEGORIES) -> DataFrame:
@@ -127,23 +125,13 @@ GROUP BY mailbox
 
 
 def approx_distinct_names_per_mailbox(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimates per mailbox (1% relative standard deviation),
-    replaced by an exact count where the estimate is small.
+    """Distinct person names per mailbox.
 
-    The exact pass touches only mailboxes estimated below EXACT_BELOW names,
-    whose distinct (mailbox, surface) pairs are few by construction.
+    Names are first made distinct and then counted, so a large mailbox is
+    spread over all tasks and the count is exact at every size.
     """
-    spans = _selected_persons(Archive(spark, folder)).select("mailbox", "surface")
-    approx = spans.groupBy("mailbox").agg(F.approx_count_distinct("surface", 0.01).alias("approx"))
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("mailbox")
-    exact = (
-        spans.join(small, "mailbox", "left_semi")
-        .distinct()
-        .groupBy("mailbox")
-        .agg(F.count("*").alias("exact"))
-    )
-    joined = approx.join(exact, "mailbox", "left")
-    return joined.select("mailbox", F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct"))
+    names = _selected_persons(Archive(spark, folder)).select("mailbox", "surface").distinct()
+    return names.groupBy("mailbox").agg(F.count("surface").alias("approx_distinct"))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ that must replace rows (upserts) go through ``foreachBatch`` and write one
 folder per batch id, so replaying a batch rewrites the same folder.
 
 Each job function runs its stream to completion (``availableNow``) and
-returns the resulting table, which is what a scheduled run produces.
+returns the resulting table, which is what a scheduled run produces.  Its
+``target`` folder holds the tables and the checkpoint: a later run with the
+same folder takes up where the last one stopped.  Without one, a run starts
+afresh in a new folder.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,23 +28,19 @@ DAY_US = 24 * 3600 * 1_000_000
 
 
 def mail_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing as a stream: listing files named ``mail_files*.parquet``
-    that appear in the folder arrive as new batches."""
-    return (
-        spark.readStream.schema(mail_source.MAIL_FILES_SCHEMA)
-        .option("pathGlobFilter", "mail_files*.parquet")
-        .parquet(folder.rstrip("/"))
-    )
+    """The listing as a stream: parquet files named ``mail_files*.parquet``, or
+    files in folders of such names, arrive as new batches when they appear."""
+    return spark.readStream.schema(mail_source.MAIL_FILES_SCHEMA).parquet(f"{folder.rstrip('/')}/mail_files*.parquet")
 
 
-def run_to_table(stream: DataFrame, spark: SparkSession, name: str, mode: str = "append") -> DataFrame:
+def run_to_table(stream: DataFrame, spark: SparkSession, name: str, target: str | None = None) -> DataFrame:
     """Run a stream with a checkpoint into a parquet table; return the table."""
-    base = scratch_path(spark, name)
+    base = target or scratch_path(spark, name)
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{base}/table")
         .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode(mode)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -55,20 +52,20 @@ def _flag(stream: DataFrame) -> DataFrame:
     return stream.withColumn("reason", mail_source.reject_reason(F.col("length"), F.col("content")))
 
 
-def stream_quarantine_unreadable(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_unreadable(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rejects table of unreadable files, written as they arrive; repeats once."""
     flagged = _flag(mail_stream(spark, folder)).where(F.col("reason").isNotNull())
     rejects = flagged.select("doc_id", "path", "length", "reason").dropDuplicates(["doc_id"])
-    return run_to_table(rejects, spark, "stream-rejects")
+    return run_to_table(rejects, spark, "stream-rejects", target)
 
 
-def stream_dedupe_listings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_listings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each file version once, however far apart its repeats arrive (ids kept in state)."""
     listing = mail_stream(spark, folder).select("doc_id", "path", "mailbox", "modified_at", "arrived_at")
-    return run_to_table(listing.dropDuplicates(["doc_id"]), spark, "stream-dedupe")
+    return run_to_table(listing.dropDuplicates(["doc_id"]), spark, "stream-dedupe", target)
 
 
-def stream_late_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_file_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """An alert row per file arriving more than a day after its file time."""
     delay = F.unix_micros("arrived_at") - F.unix_micros("modified_at")
     late = (
@@ -77,19 +74,19 @@ def stream_late_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "path", "mailbox", (delay / F.lit(3600 * 1_000_000.0)).alias("delay_hours"))
         .dropDuplicates(["doc_id"])
     )
-    return run_to_table(late, spark, "stream-late")
+    return run_to_table(late, spark, "stream-late", target)
 
 
-def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Files, bytes and unreadable files per mailbox and arrival hour."""
     flagged = _flag(mail_stream(spark, folder)).select("doc_id", "mailbox", "arrived_at", "length", "reason")
-    unique = flagged.withWatermark("arrived_at", "1 hour").dropDuplicates(["doc_id"])
+    unique = flagged.dropDuplicates(["doc_id"])
     counts = unique.groupBy(F.window("arrived_at", "1 hour").alias("w"), "mailbox").agg(
         F.count("*").alias("n_files"),
         F.sum("length").alias("n_bytes"),
         F.count_if(F.col("reason").isNotNull()).alias("n_unreadable"),
     )
-    base = scratch_path(spark, "stream-hourly")
+    base = target or scratch_path(spark, "stream-hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/table")
@@ -106,59 +103,44 @@ def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(F.col("w.start").alias("window_start"), "mailbox", "n_files", "n_bytes", "n_unreadable")
 
 
-def _upsert_batch(spark: SparkSession, base: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = mail_source.ingest_mail_files(batch)
-        versions = fresh.select("path", "doc_id")
-        current = f"{base}/current"
-        if os.path.exists(f"{base}/versions"):
-            versions = versions.unionByName(spark.read.parquet(f"{base}/versions"))
-        versions = versions.distinct()
-        rows = fresh.select("path", "doc_id", "mailbox", "modified_at", "text")
-        if os.path.exists(current):
-            rows = rows.unionByName(spark.read.parquet(current).drop("n_versions"))
-        newest = rows.groupBy("path").agg(
-            F.max_by(F.struct("doc_id", "mailbox", "modified_at", "text"), F.struct("modified_at", "doc_id")).alias("r")
-        ).select("path", "r.*")
-        counts = versions.groupBy("path").agg(F.count("*").alias("n_versions"))
-        target = newest.join(counts, "path").select("path", "doc_id", "mailbox", "modified_at", "text", "n_versions")
-        # Each batch writes its own folder, then the folders are swapped; a
-        # replayed batch rewrites the same content.
-        target.write.mode("overwrite").parquet(f"{base}/batch-{batch_id}")
-        versions.write.mode("overwrite").parquet(f"{base}/versions-{batch_id}")
-        _swap(f"{base}/batch-{batch_id}", current)
-        _swap(f"{base}/versions-{batch_id}", f"{base}/versions")
-
-    return merge
-
-
-def _swap(src: str, dst: str) -> None:
-    import shutil
-
-    if os.path.exists(dst):
-        shutil.rmtree(dst)
-    os.replace(src, dst)
-
-
-def stream_upsert_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a documents table keyed by path current from the file stream."""
-    base = scratch_path(spark, "stream-upsert")
+def stream_upsert_latest_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keep a documents table keyed by path current from the file stream.
+
+    A batch only adds its own file versions, in a folder named by its id, so a
+    batch replayed after a stop writes the same folder again and earlier rows
+    are never touched.  The newest version of each path is chosen on reading.
+    """
+    base = target or scratch_path(spark, "stream-upsert")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = mail_source.ingest_mail_files(batch).select("path", "doc_id", "mailbox", "modified_at", "text")
+        rows.write.mode("overwrite").parquet(f"{base}/versions/batch={batch_id}")
+
     query = (
         mail_stream(spark, folder)
-        .writeStream.foreachBatch(_upsert_batch(spark, base))
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/current")
+    return newest_versions(spark.read.parquet(f"{base}/versions"))
+
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The newest row of each path, with the number of its versions; rows may repeat."""
+    ids = versions.groupBy("path").agg(
+        F.max(F.struct("modified_at", "doc_id")).alias("newest"), F.count_distinct("doc_id").alias("n_versions")
+    )
+    newest = versions.join(ids.select(F.col("newest.doc_id").alias("doc_id"), "n_versions"), "doc_id")
+    return newest.select("path", "doc_id", "mailbox", "modified_at", "text", "n_versions").dropDuplicates(["doc_id"])
 
-def redact_arrivals_stream(spark: SparkSession, folder: str) -> DataFrame:
+
+def redact_arrivals_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Phone redaction of arriving files; rejects go to their own table."""
     arc = Archive(spark, folder)
     labels = arc.labels(["phones"])
-    base = scratch_path(spark, "stream-redact")
+    base = target or scratch_path(spark, "stream-redact")
     dets = redaction.group_model_spans(arc.detections)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -180,14 +162,14 @@ def redact_arrivals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     query = (
         mail_stream(spark, folder)
+        .dropDuplicates(["doc_id"])
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    # A file repeated in two batches is redacted twice with the same result.
-    return spark.read.parquet(f"{base}/redacted").drop("batch").dropDuplicates(["doc_id"])
+    return spark.read.parquet(f"{base}/redacted").drop("batch")
 
 
 def stream_mailbox_sessions(spark: SparkSession, folder: str) -> DataFrame:

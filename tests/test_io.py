@@ -29,12 +29,12 @@ def test_read_folder_with_no_match_is_empty(spark, tmp_path):
 
 def test_write_files_exact_bytes_and_no_partials(spark, tmp_path):
     rows = spark.createDataFrame(
-        [("a/inbox/1.censored", 1, "This is censored content."), ("b/x.censored", 2, "██ line\n")],
+        [("a/inbox/1.censored", 1, "Text with nothing to hide"), ("b/x.censored", 2, "██ line\n")],
         "output_path string, doc_id long, redacted string",
     )
     out = tmp_path / "out"
     written = {r.output_path: r.n_bytes for r in output.write_censored_files(rows, str(out)).collect()}
-    assert (out / "a/inbox/1.censored").read_bytes() == b"This is censored content."
+    assert (out / "a/inbox/1.censored").read_bytes() == b"Text with nothing to hide"
     assert (out / "b/x.censored").read_bytes() == "██ line\n".encode("utf-8")
     assert written == {"a/inbox/1.censored": 25, "b/x.censored": len("██ line\n".encode("utf-8"))}
     # A leftover temporary file of the writer is removed; real files stay.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shroud.functions.patterns import DATE_RULES, PHONE_RULES
 from shroud.plans import redaction_jobs
+from shroud.sources import mail
 from shroud.streaming import jobs
 
 from .test_jobs import _plain
@@ -81,3 +82,25 @@ def test_stream_dedupe_and_rejects(spark, small):
     batch = {r.doc_id for r in redaction_jobs.quarantine_unreadable_files(spark, small).collect()}
     assert rejects == batch
     assert deduped.where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_streams_go_on_in_their_target_folder(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/mail_files.parquet")
+    for table in ("detections", "policy"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    # A listing written as a folder; the second one repeats part of the first.
+    rows.where("doc_id % 3 < 2").write.parquet(str(tmp_path / "mail_files.parquet"))
+    run = {
+        "redacted": lambda: jobs.redact_arrivals_stream(spark, str(tmp_path), str(tmp_path / "redacted")),
+        "versions": lambda: jobs.stream_upsert_latest_versions(spark, str(tmp_path), str(tmp_path / "versions")),
+        "hourly": lambda: jobs.stream_hourly_arrivals(spark, str(tmp_path), str(tmp_path / "hourly")),
+    }
+    for job in run.values():
+        job()
+    rows.where("doc_id % 3 > 0").write.parquet(str(tmp_path / "mail_files_2.parquet"))
+    again = {name: job() for name, job in run.items()}
+    readable = sorted(r.doc_id for r in mail.ingest_mail_files(rows).select("doc_id").collect())
+    assert sorted(r.doc_id for r in again["redacted"].collect()) == readable
+    expected = mail.upsert_latest_versions(rows).select("path", "doc_id", "n_versions")
+    assert sorted(again["versions"].select("path", "doc_id", "n_versions").collect()) == sorted(expected.collect())
+    assert again["hourly"].agg(F.sum("n_files")).first()[0] == rows.select("doc_id").distinct().count()
