@@ -6,8 +6,8 @@ word numbers, so each document is scanned once, whatever the number of items.
 
 from __future__ import annotations
 
-import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -68,6 +68,9 @@ class Scanner:
         return Matches(len(words), runs, sorted(items))
 
 
+_made: dict[str, Scanner] = {}
+
+
 def _scanner_of(benchmark: DataFrame, window: int, most_bytes: int):
     """A function that returns the worker's scanner; the items travel with it once."""
     items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text").cast("binary"))
@@ -75,12 +78,14 @@ def _scanner_of(benchmark: DataFrame, window: int, most_bytes: int):
     if size > most_bytes:
         raise ValueError(f"the benchmark texts have {size} bytes; the limit is {most_bytes}: scan for them in parts")
     sent = benchmark.sparkSession.sparkContext.broadcast([(i, bytes(t)) for i, t in items.distinct().collect()])
-    made: list[Scanner] = []
+    name = uuid.uuid4().hex
 
     def get() -> Scanner:
-        if not made:
-            made.append(Scanner(sent.value, window))
-        return made[0]
+        # Workers outlive tasks: the module keeps the last scanner of each.
+        if name not in _made:
+            _made.clear()
+            _made[name] = Scanner(sent.value, window)
+        return _made[name]
 
     return get
 
