@@ -53,6 +53,15 @@ DATE_RULES = {
     "DT13": r"\b\d{2}\.\d{2}\.\d{4}\b",
 }
 
+# Dates that people write in passing and the date rules leave out (label DATE).
+INFORMAL_DATE_RULES = {
+    "day_first": r"\b\d <M>( \d{4})?\b",
+    "month_first": r"\b<M> \d(, \d{4})?\b",
+    "slashes": r"\b(\d/\d{1,2}|\d{2}/\d)/(\d{4}|\d{2})\b",
+    "weekday": r"\b(?i:(Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day)\b",
+    "relative": r"\b(?i:today|tomorrow|yesterday)\b",
+}
+
 # Phone-like digit groups, used to find formats that no phone rule covers.
 PHONE_LIKE = r"\+?\(?\d{1,4}\)?(?:[ .-]?\(?\d{2,4}\)?){2,4}"
 
@@ -87,5 +96,6 @@ def compile_rule(pattern: str) -> str:
 
 PHONE_PATTERNS = {name: compile_rule(p) for name, p in PHONE_RULES.items()}
 DATE_PATTERNS = {name: compile_rule(p) for name, p in DATE_RULES.items()}
+INFORMAL_DATE_PATTERNS = {name: compile_rule(p) for name, p in INFORMAL_DATE_RULES.items()}
 # A name starts with a capital, so the leading boundary is one-sided.
 NAME_CANDIDATE_PATTERN = compile_rule(NAME_CANDIDATE.replace(r"\b(?:", "(?=[A-Z])" + NOT_AFTER_WORD + "(?:", 1))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.patterns import DATE_PATTERNS, PHONE_LIKE, PHONE_PATTERNS
+from ..functions.patterns import DATE_PATTERNS, INFORMAL_DATE_PATTERNS, PHONE_LIKE, PHONE_PATTERNS
 from ..functions.spans import find_all, larger, let, scan
 
 RULE_SPAN_FIELDS = ["start", "end", "surface", "rule", "label"]
@@ -42,6 +42,11 @@ def date_matches(text: Column) -> Column:
     return rule_matches(text, DATE_PATTERNS, "DATE")
 
 
+def informal_date_matches(text: Column) -> Column:
+    """One-digit days, weekdays and words such as today."""
+    return rule_matches(text, INFORMAL_DATE_PATTERNS, "DATE")
+
+
 def builtin_rule_matches(text: Column) -> Column:
     """Phone rules then date rules, as one array."""
     return F.concat(phone_matches(text), date_matches(text))
@@ -68,6 +73,11 @@ def detect_dates(docs: DataFrame) -> DataFrame:
     return explode_matches(docs, date_matches(F.col("text")))
 
 
+def detect_informal_dates(docs: DataFrame) -> DataFrame:
+    """One row per doc_id, informal date rule and match."""
+    return explode_matches(docs, informal_date_matches(F.col("text")))
+
+
 def phone_near_misses(docs: DataFrame) -> DataFrame:
     """Phone-like digit strings that the phone rules do not fully cover.
 

@@ -146,10 +146,11 @@ def resolve_overlaps(docs: DataFrame, detections: DataFrame, rule_spans: Column
     ).drop("dets", "rule_spans")
 
 
-def explode_spans(df: DataFrame, column: str = "spans") -> DataFrame:
-    """One row per span: doc_id, span_start, span_end, label, source, surface."""
-    return df.select("doc_id", F.explode(column).alias("s")).select(
+def explode_spans(df: DataFrame, column: str = "spans", keep: Iterable[str] = ()) -> DataFrame:
+    """One row per span: doc_id, the columns to ``keep``, span_start, span_end, label, source, surface."""
+    return df.select("doc_id", *keep, F.explode(column).alias("s")).select(
         "doc_id",
+        *keep,
         F.col("s.start").alias("span_start"),
         F.col("s.end").alias("span_end"),
         F.col("s.label").alias("label"),
@@ -183,19 +184,35 @@ def token_pass(df: DataFrame, token_tags: DataFrame, labels: Iterable[str], sour
     return with_tags.withColumn(target, mask_ranges(F.col(source), F.col("tags")))
 
 
-def recovered_names(text: Column, gazetteer: Gazetteer, labels: Iterable[str]) -> Column:
-    """Entity strings confirmed inside the name candidates of ``text``, in order."""
+def recovered_names(text: Column, gazetteer: Gazetteer, labels: Iterable[str], longest_first: bool = False) -> Column:
+    """Entity strings confirmed inside the name candidates of ``text``, in order.
+
+    Entities that begin at one place go shortest first, or ``longest_first``.
+    """
     wanted = _labels(labels)
+
+    def inside(candidate: Column) -> Column:
+        found = confirmed_entities(candidate, gazetteer, wanted)
+        if longest_first:
+            key = lambda e: F.struct(e["start"].alias("start"), (-e["end"]).alias("back"), e["phrase"].alias("phrase"))
+            found = F.sort_array(F.transform(found, key))
+        return F.transform(found, lambda e: e["phrase"])
+
     return F.flatten(
         F.transform(
             name_candidate_spans(text),
-            lambda c: F.transform(confirmed_entities(c["surface"], gazetteer, wanted), lambda e: e["phrase"]),
+            lambda c: inside(c["surface"]),
         )
     )
 
 
 def name_recovery_pass(
-    df: DataFrame, gazetteer: Gazetteer, labels: Iterable[str], source: str = "pass2", target: str = "redacted"
+    df: DataFrame,
+    gazetteer: Gazetteer,
+    labels: Iterable[str],
+    source: str = "pass2",
+    target: str = "redacted",
+    longest_first: bool = False,
 ) -> DataFrame:
     """Pass three: mask every occurrence of names confirmed in candidates.
 
@@ -205,7 +222,7 @@ def name_recovery_pass(
     wanted = _labels(labels)
     if "PERSON" not in wanted:
         return df.withColumn(target, F.col(source))
-    return df.withColumn("recovered", recovered_names(F.col(source), gazetteer, wanted)).withColumn(
+    return df.withColumn("recovered", recovered_names(F.col(source), gazetteer, wanted, longest_first)).withColumn(
         target, mask_surfaces(F.col(source), F.col("recovered"))
     ).drop("recovered")
 

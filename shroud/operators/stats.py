@@ -7,6 +7,8 @@ per tag.  Both are computed in the document's row, so they need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,10 @@ def tag_counts(tags: Column) -> Column:
     )
 
 
-def entity_stats(df: DataFrame) -> DataFrame:
-    """doc_id, label, n, indices from the ``selected`` column of pass one."""
-    return df.select("doc_id", F.explode(entity_counts(F.col("selected"))).alias("s")).select(
-        "doc_id", F.col("s.label").alias("label"), F.col("s.n").alias("n"), F.col("s.indices").alias("indices")
+def entity_stats(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """doc_id, the columns to ``keep``, label, n, indices from the ``selected`` column of pass one."""
+    return df.select("doc_id", *keep, F.explode(entity_counts(F.col("selected"))).alias("s")).select(
+        "doc_id", *keep, F.col("s.label").alias("label"), F.col("s.n").alias("n"), F.col("s.indices").alias("indices")
     )
 
 

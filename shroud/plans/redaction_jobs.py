@@ -6,12 +6,15 @@ README for what each one is for.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_ranges, mask_surfaces, newly_masked
 from ..functions.spans import BLOCK, find_all, let
 from ..operators import detect, recognize, redaction, rules, stats
+from ..session import scratch_path, stored
 from ..sources import mail as mail_source
 from ..sources import output
 from .archive import ALL_CATEGORIES, Archive, expand_policy
@@ -49,6 +52,10 @@ def detect_dates(spark: SparkSession, folder: str) -> DataFrame:
     return detect.detect_dates(Archive(spark, folder).docs)
 
 
+def detect_informal_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return detect.detect_informal_dates(Archive(spark, folder).docs)
+
+
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = Archive(spark, folder).docs
     matches = detect.explode_matches(docs, detect.builtin_rule_matches(F.col("text")))
@@ -171,10 +178,24 @@ def redact_names_mail(spark: SparkSession, folder: str) -> DataFrame:
     return red.select("doc_id", "redacted", F.size("selected").cast("bigint").alias("n_persons"))
 
 
-def redact_mail_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All four categories, newest version of each path, with reports."""
-    out = Archive(spark, folder).archive_output()
-    return out.select("output_path", "doc_id", "redacted", "report")
+def redact_mail_archive(
+    spark: SparkSession, folder: str, target: str | None = None, categories: Iterable[str] = ALL_CATEGORIES
+) -> DataFrame:
+    """Redact the newest version of each path and write all that a run leaves behind.
+
+    ``target`` is a new folder, by default one in the shared folder.  It gets
+    ``files`` with one censored file per path, ``reports`` with all stats
+    reports and ``rejects`` with the files that cannot be read.  Two paths
+    with one output name stop the run before anything is written there.
+    """
+    target = target or scratch_path(spark, "redacted-archive")
+    arc = Archive(spark, folder)
+    rows = stored(arc.archive_output(categories).select("output_path", "doc_id", "redacted", "report"), "redacted-rows")
+    output.check_collisions(rows)
+    mail_source.quarantine_unreadable_files(arc.mail).write.parquet(f"{target}/rejects")
+    output.write_files(rows, f"{target}/files")
+    output.write_reports(rows, f"{target}/reports")
+    return rows
 
 
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,11 +299,12 @@ def masked_share_per_document(spark: SparkSession, folder: str) -> DataFrame:
     return _share(out)
 
 
-def _share(out: DataFrame) -> DataFrame:
+def _share(out: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     n = F.length("text").cast("bigint")
     masked = newly_masked(F.col("text"), F.col("redacted")).cast("bigint")
     return out.select(
         "doc_id",
+        *keep,
         n.alias("n_chars"),
         masked.alias("n_masked"),
         F.when(n > 0, masked / n).alias("share"),
@@ -291,8 +313,7 @@ def _share(out: DataFrame) -> DataFrame:
 
 def masked_share_by_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     out = Archive(spark, folder).archive_output()
-    per_doc = _share(out).join(out.select("doc_id", "mailbox"), "doc_id")
-    agg = per_doc.groupBy("mailbox").agg(
+    agg = _share(out, ["mailbox"]).groupBy("mailbox").agg(
         F.count("*").alias("n_files"), F.sum("n_chars").alias("n_chars"), F.sum("n_masked").alias("n_masked")
     )
     return agg.withColumn("share", F.when(F.col("n_chars") > 0, F.col("n_masked") / F.col("n_chars")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import redaction, stats
 from ..operators.recognize import RECOGNISER_KINDS, clean_gazetteer
 from ..session import utc_day
+from ..sources import mail as mail_source
 from .archive import ALL_CATEGORIES, Archive
 
 SALT_BUCKETS = 64
@@ -25,18 +26,17 @@ def _selected(arc: Archive, categories=ALL_CATEGORIES) -> DataFrame:
 
 
 def _selected_persons(arc: Archive) -> DataFrame:
-    spans = redaction.explode_spans(_selected(arc), "selected").where(F.col("label") == "PERSON")
-    return spans.join(arc.docs.select("doc_id", "mailbox"), "doc_id")
+    return redaction.explode_spans(_selected(arc), "selected", ["mailbox"]).where(F.col("label") == "PERSON")
 
 
 def pii_counts_by_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     arc = Archive(spark, folder)
     chosen = _selected(arc)
-    per_doc = stats.entity_stats(chosen).join(arc.docs.select("doc_id", "mailbox"), "doc_id")
+    per_doc = stats.entity_stats(chosen, ["mailbox"])
     counts = per_doc.groupBy("mailbox", "label").agg(
         F.sum("n").alias("n_detections"), F.count_distinct("doc_id").alias("n_files")
     )
-    totals = arc.docs.groupBy("mailbox").agg(F.count("*").alias("n_files_total"))
+    totals = mail_source.readable_ids(arc.mail, ["mailbox"]).groupBy("mailbox").agg(F.count("*").alias("n_files_total"))
     return counts.join(totals, "mailbox")
 
 
@@ -60,10 +60,9 @@ def names_across_mailboxes(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     arc = Archive(spark, folder)
-    per_doc = stats.entity_stats(_selected(arc))
+    per_doc = stats.entity_stats(_selected(arc), ["modified_at"])
     month = F.trunc(utc_day(F.col("modified_at")), "month")
-    joined = per_doc.join(arc.docs.select("doc_id", "modified_at"), "doc_id")
-    return joined.groupBy(month.alias("month"), "label").agg(
+    return per_doc.groupBy(month.alias("month"), "label").agg(
         F.sum("n").alias("n_detections"), F.count_distinct("doc_id").alias("n_files")
     )
 
@@ -76,8 +75,7 @@ def gazetteer_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     hits = found.groupBy(F.col("m.phrase").alias("phrase"), F.col("m.label").alias("label")).agg(
         F.count_distinct("doc_id").alias("n_files"), F.count("*").alias("n_occurrences")
     )
-    # The dictionary is small and bounded (checked when it is compiled).
-    joined = entries.join(F.broadcast(hits), ["phrase", "label"], "left")
+    joined = entries.join(hits, ["phrase", "label"], "left")
     return joined.select(
         "phrase",
         "label",

@@ -79,6 +79,12 @@ def quarantine_unreadable_files(mail: DataFrame) -> DataFrame:
     return _one_per_doc(flagged.where(F.col("reason").isNotNull()))
 
 
+def readable_ids(mail: DataFrame, keep: list[str]) -> DataFrame:
+    """``doc_id`` and the columns to ``keep`` of every distinct readable file; no text is shuffled."""
+    readable = mail.where(reject_reason(F.col("length"), F.col("content")).isNull())
+    return readable.select("doc_id", *keep).dropDuplicates(["doc_id"])
+
+
 def latest_readable_ids(mail: DataFrame) -> DataFrame:
     """``(path, doc_id, n_versions)`` of the newest readable version of each path.
 

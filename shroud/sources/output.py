@@ -94,6 +94,11 @@ def _write_partition(folder: str, skip_complete: bool = False):
     return write
 
 
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Write ``redacted`` of each row to ``folder/output_path``; see :func:`check_collisions`."""
+    rows.select("output_path", "redacted").foreachPartition(_write_partition(folder))
+
+
 def write_censored_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``redacted`` of each row to ``folder/output_path``; return sizes.
 
@@ -102,7 +107,7 @@ def write_censored_files(rows: DataFrame, folder: str) -> DataFrame:
     of the text.  Returns output_path, doc_id, n_bytes.
     """
     check_collisions(rows)
-    rows.select("output_path", "redacted").foreachPartition(_write_partition(folder))
+    write_files(rows, folder)
     return rows.select("output_path", "doc_id", F.octet_length("redacted").cast("bigint").alias("n_bytes"))
 
 
@@ -122,7 +127,7 @@ def remove_partial_files(folder: str) -> int:
 
 
 def write_reports(rows: DataFrame, destination: str | None) -> None:
-    """Save every document's report as text lines; no destination writes nothing."""
+    """Save every document's report as text lines in a new folder; no destination writes nothing."""
     if destination is None:
         return
-    rows.select("report").write.mode("overwrite").text(destination)
+    rows.select("report").write.text(destination)
