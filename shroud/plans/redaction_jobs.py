@@ -14,18 +14,31 @@ from pyspark.sql import functions as F
 from ..functions.masking import mask_ranges, mask_surfaces, newly_masked
 from ..functions.spans import BLOCK, find_all, let
 from ..operators import detect, recognize, redaction, rules, stats
-from ..session import scratch_path, stored
+from ..session import scratch_path, stored, written
 from ..sources import mail as mail_source
 from ..sources import output
 from .archive import ALL_CATEGORIES, Archive, expand_policy
 
 
-def ingest_mail_files(spark: SparkSession, folder: str) -> DataFrame:
-    return Archive(spark, folder).docs.select(*mail_source.DOCUMENT_COLUMNS)
+def ingest_mail_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the tables ``documents`` and ``rejects`` to a new folder; return the documents.
+
+    Without a ``target`` the folder lies in the shared folder; an empty
+    listing writes nothing.
+    """
+    archive = Archive(spark, folder)
+    docs = archive.docs.select(*mail_source.DOCUMENT_COLUMNS)
+    if archive.mail.isEmpty():
+        return docs
+    target = target or scratch_path(spark, "ingested")
+    written(mail_source.quarantine_unreadable_files(archive.mail), f"{target}/rejects")
+    return written(docs, f"{target}/documents")
 
 
-def quarantine_unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
-    return mail_source.quarantine_unreadable_files(Archive(spark, folder).mail)
+def quarantine_unreadable_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the rejects table to the new folder ``target`` and return it."""
+    rejects = mail_source.quarantine_unreadable_files(Archive(spark, folder).mail)
+    return written(rejects, target or scratch_path(spark, "rejects"))
 
 
 def upsert_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +235,8 @@ def write_stats_reports(spark: SparkSession, folder: str, destination: str | Non
     rows = p1.withColumn("tags", F.array().cast(redaction.TAG_TYPE)).select(
         "doc_id", stats.report(output.output_path(F.col("path")), F.col("selected"), F.col("tags")).alias("report")
     )
-    output.write_reports(rows, destination)
+    rows = stored(rows, "reports")
+    output.write_reports(rows, destination or scratch_path(spark, "stats-reports"))
     return rows
 
 

@@ -165,7 +165,7 @@ def link_name_variants(spark: SparkSession, folder: str, enumerate_up_to: int =
 
     Surface A links to B when A's words (runs of two or more letters) are a
     non-empty subset of B's.  Links come from an exact set-containment join:
-    every surface of at most ``enumerate_up_to`` words lists its word
+    every word set of at most ``enumerate_up_to`` words lists its
     subsets, and A joins where its sorted word set equals one of them, so no
     candidate pair is generated that is not a link.  Longer surfaces are
     matched through a shared first word and a subset test instead.
@@ -184,7 +184,10 @@ def link_name_variants(spark: SparkSession, folder: str, enumerate_up_to: int =
         .withColumn("words", F.array_sort(F.array_distinct(F.regexp_extract_all("surface", F.lit(r"\p{L}{2,}"), 0))))
         .checkpoint()
     )
-    linkable = surfaces.where(F.size("words") > 0)
+    # Surfaces with equal words link to one of them, which stands for their word set.
+    worded = surfaces.where(F.size("words") > 0)
+    linkable = worded.groupBy("words").agg(F.min("surface").alias("surface")).checkpoint()
+    alike = worded.join(linkable.withColumnRenamed("surface", "b"), "words").where(F.col("surface") != F.col("b"))
     a = linkable.select(F.col("surface").alias("a"), F.col("words").alias("key"))
 
     def subsets(words):
@@ -209,7 +212,7 @@ def link_name_variants(spark: SparkSession, folder: str, enumerate_up_to: int =
         .where((F.col("a") != F.col("b")) & (F.size(F.array_except("key", "wb")) == 0))
         .select("a", "b")
     )
-    links = small_edges.unionByName(big_edges)
+    links = small_edges.unionByName(big_edges).unionByName(alike.select(F.col("surface").alias("a"), "b"))
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = surfaces.select(F.col("surface").alias("node"), F.col("surface").alias("group_id")).checkpoint()
     while True:

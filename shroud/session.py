@@ -57,10 +57,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return written(df, f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back."""
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -49,11 +49,8 @@ def output_file_names(paths: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
 def output_name_collisions(paths: DataFrame) -> DataFrame:
     """output_name, n_paths, paths for names that two or more paths would write."""
     named = paths.select("path").distinct().select("path", output_name(F.col("path")).alias("output_name"))
-    return (
-        named.groupBy("output_name")
-        .agg(F.count("*").alias("n_paths"), F.sort_array(F.collect_list("path")).alias("paths"))
-        .where(F.col("n_paths") >= 2)
-    )
+    shared = named.groupBy("output_name").agg(F.count("*").alias("n_paths")).where(F.col("n_paths") >= 2)
+    return named.join(shared, "output_name").groupBy("output_name", "n_paths").agg(F.sort_array(F.collect_list("path")).alias("paths"))
 
 
 class OutputCollision(RuntimeError):
