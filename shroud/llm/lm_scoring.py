@@ -1,10 +1,11 @@
 """Score documents with a language model by partial matching (PPM).
 
-The model is a trie of byte contexts.  A byte is predicted from its longest
-known context; a byte that never followed it costs an escape to the next
-shorter one, where the bytes already ruled out no longer take probability.
-Since the trained trie no longer changes, the result of all escapes is worked
-out once per context, and a text is scored by looking up its bytes.
+A byte is predicted from the longest context before it that the training text
+has; a byte that never followed it costs an escape to the next shorter one,
+where the bytes already ruled out no longer take probability.  The training
+text no longer changes, so the result of all escapes is worked out once for
+every byte and context that occur.  Workers hold the most frequent of these
+costs; a text gets the others, like the counts of rare words, by a join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -25,35 +26,54 @@ PAD, END = 255, 254  # neither byte occurs in UTF-8
 BLOCK = 1 << 22
 # A word that makes up one in so many tokens is frequent: there are at most that many.
 FREQUENT = 1 << 16
+# So many costs fit in the memory of a worker; the join finds all others.
+HELD = 1 << 20
 
 
-class Trie(NamedTuple):
-    code: np.ndarray
-    """Column of each byte value; the last column stands for bytes never seen."""
-    longer: np.ndarray
-    """Context that extends a context by an earlier byte, 0 if there is none."""
+class Costs(NamedTuple):
+    """log10 probabilities of runs of ORDER + 1 bytes: of the last byte after the others."""
+
+    grams: np.ndarray
     cost: np.ndarray
-    """log10 probability of each byte in each context."""
+    slots: np.ndarray
+    """Place in ``grams`` of one of the runs with each hash; its size is a power of two."""
+
+    @classmethod
+    def of(cls, grams: np.ndarray, cost: np.ndarray) -> Costs:
+        # The spare last entry equals no run, so a search never ends outside.
+        order = np.argsort(grams)
+        grams, cost = np.append(grams[order], np.iinfo(np.int64).max), np.append(cost[order], np.nan).astype(np.float32)
+        slots = np.full(4 << len(grams).bit_length(), len(grams) - 1, np.int32)
+        slots[_hashed(grams, len(slots))] = np.arange(len(grams))
+        return cls(grams, cost, slots)
 
     def score(self, data: np.ndarray) -> np.ndarray:
-        """log10 probability of every byte of ``data``, which holds padded texts."""
-        out = np.empty(len(data), np.float32)
-        codes = self.code[data]
-        for at in range(0, len(data), 1 << 18):
+        """The cost of every byte of ``data``, which holds padded texts; NaN where it isn't held."""
+        out = np.zeros(len(data), np.float32)
+        for at in range(ORDER, len(data), 1 << 18):
             to = min(at + (1 << 18), len(data))
-            node = np.zeros(to - at, np.int32)
-            more = np.ones(to - at, bool)
-            for back in range(1, ORDER + 1):
-                before = np.full(to - at, len(self.cost[0]) - 1, codes.dtype)
-                skip = max(0, back - at)
-                before[skip:] = codes[at + skip - back : to - back]
-                step = self.longer[node, before]
-                more &= step > 0
-                np.copyto(node, step, where=more)
-            out[at:to] = self.cost[node, codes[at:to]]
+            grams = _grams(data[at - ORDER : to])
+            place = self.slots[_hashed(grams, len(self.slots))]
+            other = np.flatnonzero(self.grams[place] != grams)
+            place[other] = np.searchsorted(self.grams, grams[other])
+            out[at:to] = np.where(self.grams[place] == grams, self.cost[place], np.nan)
+        out[data == PAD] = 0
         return out
 
 
+def _hashed(grams: np.ndarray, size: int) -> np.ndarray:
+    return (grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """All runs of ORDER + 1 bytes as numbers."""
+    size = len(data) - ORDER
+    out = data[:size].astype(np.int64)
+    for k in range(1, ORDER + 1):
+        out = out << 8 | data[k : size + k]
+    return out
+
+
 def _padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts with padding before and an end after each, and where each begins."""
     data = np.frombuffer(b"".join(bytes([PAD]) * ORDER + t + bytes([END]) for t in texts), np.uint8)
@@ -62,98 +82,100 @@ def _padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """Counts of all words (``word``) and of all runs of ORDER + 1 bytes (``gram``) in ``docs``."""
+    """Counts of all words (``word``) and of all runs of ORDER + 1 bytes (``gram``) in training texts.
+
+    Runs that only other texts have are listed with a count of 0.
+    """
 
-    def rows(words: Counter, grams: Counter) -> Iterator[pa.RecordBatch]:
+    def rows(words: Counter, grams: Counter) -> pa.RecordBatch:
         n, m = len(words), len(grams)
         columns = [
             pa.array([*words, *[None] * m], pa.binary()),
             pa.array([*[None] * n, *grams], pa.int64()),
             pa.array([*words.values(), *grams.values()], pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
+        words.clear()
+        grams.clear()
+        return pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, grams, waiting, size = Counter(), Counter(), [], 0
+        words, grams, waiting, size = Counter(), Counter(), {True: [], False: []}, 0
 
         def add_grams() -> None:
-            data = _padded(waiting)[0].astype(np.int64)
-            key = sum(data[k : len(data) - ORDER + k] << 8 * (ORDER - k) for k in range(ORDER + 1))
-            values, n = np.unique(key[data[ORDER:] != PAD], return_counts=True)
-            grams.update(dict(zip(values.tolist(), n.tolist())))
-            waiting.clear()
+            for held_out, texts in waiting.items():
+                if texts:
+                    data = _padded(texts)[0]
+                    values, n = np.unique(_grams(data)[data[ORDER:] != PAD], return_counts=True)
+                    grams.update(dict(zip(values.tolist(), (n * (not held_out)).tolist())))
+                    texts.clear()
 
         for batch in batches:
-            for text in batch.column(0):
+            for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
                 tokens = (text.as_py() or b"").lower().split()
-                words.update(tokens)
-                waiting.append(b" ".join(tokens))
-                size += len(waiting[-1])
+                if not held_out:
+                    words.update(tokens)
+                waiting[held_out].append(b" ".join(tokens))
+                size += len(waiting[held_out][-1])
                 if size > BLOCK:
                     add_grams()
                     size = 0
-                if len(words) > 400_000:
-                    yield from rows(words, Counter())
-                    words.clear()
-        if waiting:
-            add_grams()
-        yield from rows(words, grams)
+                if len(words) > 400_000 or len(grams) > 1_000_000:
+                    yield rows(words, grams)
+        add_grams()
+        yield rows(words, grams)
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "word binary, gram bigint, n bigint").groupBy("word", "gram").agg(F.sum("n").alias("n"))
+    return docs.select(F.col("text").cast("binary"), "held_out").mapInArrow(run, "word binary, gram bigint, n bigint").groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_trie(grams: DataFrame, contexts: int) -> Trie:
-    """The trie over the ``contexts`` most frequent contexts of up to ORDER bytes.
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """Add ``cost``, the log10 probability of the last byte of each ``gram`` after the others.
 
-    ``grams`` has ``gram`` and ``n`` over the whole training text.  A shorter
-    context is at least as frequent as those that extend it, so every context
-    that is kept has its shorter ones too.
+    ``grams`` has each run of ORDER + 1 bytes once, with its count ``n`` in the
+    training text.  Contexts grow by one byte at a time; each step joins what
+    the shorter context says about the same byte.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("level")
-    shift = F.expr("shiftright(gram, 8)")
-    known = grams.select(levels, shift.alias("all"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
-    known = known.withColumn("context", F.expr("`all` & (shiftleft(1L, 8 * level) - 1)"))
-    known = known.groupBy("level", "context", "byte").agg(F.sum("n").alias("n"))
-    sizes = known.groupBy("level", "context").agg(F.sum("n").alias("total"))
-    chosen = sizes.orderBy(F.desc("total"), "level", "context").limit(contexts).select("level", "context")
-    table = known.join(chosen, ["level", "context"]).toPandas().sort_values(["level", "context"], ignore_index=True)
-    if table.empty:
-        return Trie(np.zeros(256, np.int16), np.zeros((1, 1), np.int32), np.full((1, 1), -np.log10(257), np.float32))
-
-    seen = np.unique(table["byte"])
-    width = len(seen) + 2  # bytes that follow a context, padding, bytes never seen
-    code = np.full(256, width - 1, np.int16)
-    code[seen] = np.arange(len(seen))
-    code[PAD] = width - 2
-    first = ~table.duplicated(["level", "context"])
-    node = np.cumsum(first) - 1
-    count = np.zeros((int(node.iloc[-1]) + 1, width), np.float32)
-    count[node, code[table["byte"]]] = table["n"]
-    names = table.loc[first, ["level", "context"]].itertuples(index=False, name=None)
-    number = {name: k for k, name in enumerate(names)}
-
-    longer = np.zeros(count.shape, np.int32)
-    cost = np.empty(count.shape, np.float32)
-    # Probability of bytes that never followed the context, given that none did.
-    rest = np.empty(count.shape, np.float32)
-    for (level, context), k in number.items():
-        here = count[k] > 0
-        if level:
-            parent = number[level - 1, context & (1 << 8 * (level - 1)) - 1]
-            longer[parent, code[context >> 8 * (level - 1)]] = k
-            fresh = np.where(here, 0, count[parent])
-            kinds = np.count_nonzero(fresh)
-            total = fresh.sum() + kinds
-            rest[k] = np.where(fresh > 0, fresh / total, kinds / total * rest[parent]) if kinds else rest[parent]
+    above = None
+    for level in range(ORDER + 1):
+        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * level) - 1))
+        here = grams.select(context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
+        here = here.groupBy("context", "byte").agg(F.sum("n").alias("n"))
+        same = Window.partitionBy("context")
+        sums = {"total": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same)}
+        if above is None:
+            here = here.withColumns(sums)
+            rest, unseen = F.lit(1.0) / F.greatest(257 - F.col("kinds"), F.lit(1)), F.lit(1 / 257)
         else:
-            rest[k] = 1 / max(257 - here.sum(), 1)
-        kinds = np.count_nonzero(here)
-        total = count[k].sum() + kinds
-        cost[k] = np.log10(np.where(here, count[k] / total, kinds / total * rest[k]))
-    return Trie(code, longer, cost)
+            shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (level - 1)) - 1))
+            here = here.withColumn("shorter", shorter).join(above, ["shorter", "byte"])
+            here = here.withColumns(sums | {"ruled_out": F.sum(F.when(F.col("n") > 0, F.col("up_n")).otherwise(0)).over(same)})
+            # What the shorter context predicts besides the bytes that followed this one.
+            fresh = F.col("up_kinds") - F.col("kinds")
+            weight = F.col("up_total") - F.col("ruled_out") + fresh
+            rest = F.when(fresh == 0, F.col("up_rest")).when(F.col("up_n") > 0, F.col("up_n") / weight).otherwise(fresh / weight * F.col("up_rest"))
+            unseen = F.col("up_chance")
+        here = here.withColumn("rest", rest)
+        below = F.col("total") + F.col("kinds")
+        chance = F.when(F.col("total") == 0, unseen).when(F.col("n") > 0, F.col("n") / below).otherwise(F.col("kinds") / below * F.col("rest"))
+        here = here.withColumn("chance", chance)
+        above = here.select(F.col("context").alias("shorter"), "byte", *[F.col(c).alias(f"up_{c}") for c in ("n", "total", "kinds", "rest", "chance")])
+    return here.select(F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("gram"), "n", F.log10("chance").alias("cost"))
+
+
+def _split_costs(costs: DataFrame, held: int) -> tuple[Costs, DataFrame]:
+    """The costs of at most ``held`` of the most frequent runs, and the table of all others."""
+    # Binary digits of the count; the classes are few, so no sort is needed.
+    digits = F.when(F.col("n") > 0, F.length(F.bin("n"))).otherwise(0)
+    least, size = 65, 0
+    for k, n in sorted(costs.groupBy(digits).count().collect(), reverse=True):
+        size += n
+        if size > held:
+            break
+        least = k
+    often = costs.where(digits >= least).select("gram", "cost").toArrow()
+    return Costs.of(often["gram"].to_numpy(), often["cost"].to_numpy()), costs.where(digits < least)
 
 
-def score_documents(docs: DataFrame, contexts: int = 1 << 16) -> DataFrame:
+def score_documents(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Log10 probabilities of all texts under models of those with ``held_out`` false.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``.  A text counts as its
@@ -162,34 +184,37 @@ def score_documents(docs: DataFrame, contexts: int = 1 << 16) -> DataFrame:
     ``n_known`` (tokens that occur in training texts), ``train_tokens``,
     ``base_score`` (smoothed word frequencies) and ``score`` (partial
     matching).  A missing text is empty; repeated rows are scored alike; with
-    no training text, all bytes are equally likely.  ``contexts`` bounds the
-    trie, which every worker holds.
+    no training text, all bytes are equally likely.  Workers hold up to
+    ``held`` costs in memory; the scores don't depend on it.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    train = docs.where("not held_out")
-    counts = stored(_counts(train), "lm-counts")
+    counts = stored(_counts(docs), "lm-counts")
     words = counts.where("word is not null").select("word", "n")
-    ends = train.count()
+    ends = docs.where("not held_out").count()
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + ends, kinds + (ends > 0)
     below = total + 0.5 * (kinds + 1)
     common = {bytes(w): n for w, n in words.where(F.col("n") * FREQUENT >= total).collect()}
-    trie = build_trie(counts.where("gram is not null").select("gram", "n"), contexts)
-    sent = spark.sparkContext.broadcast((common, trie))
+    often, seldom = _split_costs(stored(gram_costs(counts.where("gram is not null").select("gram", "n")), "lm-costs"), held)
+    sent = spark.sparkContext.broadcast((common, often))
     end_score = float(np.log10((ends + 0.5) / below))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text, and one for each of its words that isn't frequent."""
-        common, trie = sent.value
+        """One row per text, and one for each of its words and byte runs that isn't frequent."""
+        common, often = sent.value
         logs = {w: float(np.log10((n + 0.5) / below)) for w, n in common.items()}
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 tokens = [(t.as_py() or b"").lower().split() for t in part.column(1)]
                 data, starts = _padded([b" ".join(t) for t in tokens])
-                costs = np.where(data == PAD, 0, trie.score(data)).astype(np.float64)
-                scores = np.add.reduceat(costs, starts)
+                costs = often.score(data)
+                scores = np.add.reduceat(np.nan_to_num(costs), starts, dtype=np.float64)
+                ends_at = np.flatnonzero(np.isnan(costs))
+                runs = sum(data[ends_at - k].astype(np.int64) << 8 * k for k in range(ORDER + 1))
+                # The text's number and the run share one integer: a run has 40 bits, the number 9.
+                owned, run_times = np.unique((np.searchsorted(starts, ends_at, "right") - 1) << 40 | runs, return_counts=True)
                 base, known, row, word, times = [], [], [], [], []
                 for k, some in enumerate(tokens):
                     sure, hits = end_score, int(ends > 0)
@@ -203,30 +228,32 @@ def score_documents(docs: DataFrame, contexts: int = 1 << 16) -> DataFrame:
                             times.append(n)
                     base.append(sure)
                     known.append(hits)
-                n, m = len(tokens), len(word)
-                empty = lambda kind, size=m: pa.nulls(size, kind)
-                joined = lambda a, b: pa.concat_arrays([a, b])
+                n, m, g = len(tokens), len(word), len(owned)
+                of_text = lambda values: pa.concat_arrays([values, pa.nulls(m + g, values.type)])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column(0).take(pa.array([*range(n), *row], pa.int64())),
-                        joined(empty(pa.binary(), n), pa.array(word, pa.binary())),
-                        joined(empty(pa.int32(), n), pa.array(times, pa.int32())),
-                        joined(part.column(2), empty(part.column(2).type)),
-                        joined(part.column(3), empty(pa.bool_())),
-                        joined(pa.array([len(t) + 1 for t in tokens], pa.int64()), empty(pa.int64())),
-                        joined(pa.array(known, pa.int64()), empty(pa.int64())),
-                        joined(pa.array(base, pa.float64()), empty(pa.float64())),
-                        joined(pa.array(scores), empty(pa.float64())),
+                        part.column(0).take(pa.array(np.concatenate([np.arange(n), np.array(row, np.int64), owned >> 40]))),
+                        pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(word, pa.binary()), pa.nulls(g, pa.binary())]),
+                        pa.concat_arrays([pa.nulls(n + m, pa.int64()), pa.array(owned & (1 << 40) - 1)]),
+                        pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times, pa.int64()), pa.array(run_times.astype(np.int64))]),
+                        of_text(part.column(2)),
+                        of_text(part.column(3)),
+                        of_text(pa.array([len(t) + 1 for t in tokens], pa.int64())),
+                        of_text(pa.array(known, pa.int64())),
+                        of_text(pa.array(base, pa.float64())),
+                        of_text(pa.array(scores)),
                     ],
-                    ["row", "word", "times", "doc_id", "held_out", "n_tokens", "known", "base", "score"],
+                    ["row", "word", "gram", "times", "doc_id", "held_out", "n_tokens", "known", "base", "score"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"row bigint, word binary, times int, doc_id {kind}, held_out boolean, n_tokens bigint, known bigint, base double, score double"
+    shape = f"row bigint, word binary, gram bigint, times bigint, doc_id {kind}, held_out boolean, n_tokens bigint, known bigint, base double, score double"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary"), "doc_id", "held_out").mapInArrow(run, shape)
-    # The row of a text finds no count; its number spreads such rows over all tasks.
-    rows = rows.withColumn("h", F.coalesce(F.xxhash64("word"), F.xxhash64("row"))).drop("word")
-    rare = words.where(F.col("n") * FREQUENT < total).select(F.xxhash64("word").alias("h"), "n")
+    # The row of a text needs neither count nor cost; its number spreads such rows over all tasks.
+    key = F.when(F.col("word").isNotNull(), F.xxhash64("word")).otherwise(F.xxhash64(F.coalesce("gram", "row")))
+    rows = rows.withColumn("h", key).drop("word")
+    rare = words.where(F.col("n") * FREQUENT < total).select(F.xxhash64("word").alias("h"), "n", F.lit(None).cast("double").alias("cost"))
+    rare = rare.union(seldom.select(F.xxhash64("gram"), F.lit(None).cast("bigint"), "cost"))
     rows = rows.join(rare, "h", "left")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))
     return rows.groupBy("row").agg(
@@ -235,6 +262,6 @@ def score_documents(docs: DataFrame, contexts: int = 1 << 16) -> DataFrame:
         F.max("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("known", F.when(F.col("n") > 0, F.col("times")), F.lit(0))).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        F.sum(F.coalesce("base", F.col("times") * log)).alias("base_score"),
-        F.max("score").alias("score"),
+        F.sum(F.coalesce("base", F.when(F.col("gram").isNull(), F.col("times") * log))).alias("base_score"),
+        F.sum(F.coalesce("score", F.when(F.col("gram").isNotNull(), F.col("times") * F.col("cost")))).alias("score"),
     ).drop("row")

@@ -86,6 +86,43 @@ def test_language_model_prefers_text_like_the_corpus(spark):
     assert scores[91] < 2 * scores[90] < 0
 
 
+def _plain_costs(train, text):
+    """log10 probability of every byte of ``text``, by escapes through all contexts of up to four bytes."""
+    follows = defaultdict(Counter)
+    for t in train:
+        for i in range(4, len(t)):
+            for k in range(5):
+                follows[t[i - k : i]][t[i]] += 1
+    for i in range(4, len(text)):
+        chance, ruled_out = 1.0, set()
+        for k in range(4, -1, -1):
+            fresh = {b: n for b, n in follows.get(text[i - k : i], {}).items() if b not in ruled_out}
+            total = sum(fresh.values()) + len(fresh)
+            if text[i] in fresh:
+                yield log10(chance * fresh[text[i]] / total)
+                break
+            if fresh:
+                chance *= len(fresh) / total
+            ruled_out |= set(fresh)
+        else:
+            yield log10(chance / max(257 - len(ruled_out), 1))
+
+
+def test_language_model_uses_every_context(spark):
+    rng = np.random.default_rng(5)
+    # Random letters: far more contexts than any language has in so short a text.
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 2000)) for _ in range(60)]
+    texts += [texts[0][:300] + "é?" + texts[1][:300], ""]
+    rows = [(i, t, i >= 58) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    padded = [b"\xff" * 4 + t.encode() + b"\xfe" for t in texts]
+    for held in (lm_scoring.HELD, 1000, 0):
+        got = {r.doc_id: r.score for r in lm_scoring.score_documents(table, held).collect()}
+        assert len(got) == len(texts)
+        for i in (0, 58, 60, 61):
+            assert got[i] == pytest.approx(sum(_plain_costs(padded[:58], padded[i])), rel=1e-5)
+
+
 def test_quality_grades_of_unseen_texts(spark, docs):
     rows = [(i, f"{GOOD} {i}" if i % 2 else f"{BAD} {i}", "x") for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, grade string")
