@@ -84,7 +84,7 @@ def larger(a: Column, b: Column) -> Column:
     return F.greatest(a, b)
 
 
-def find_all(text: Column, pattern: str) -> Column:
+def find_all(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with code-point offsets.
 
     Returns ``array<struct<start:int, end:int, surface:string>>`` in text
@@ -92,7 +92,8 @@ def find_all(text: Column, pattern: str) -> Column:
     single-character ``split`` cuts the text into gap, match, ..., gap; the
     offsets are a prefix sum of the piece lengths.  (A text that already
     holds NUL is cut with ``split`` and ``regexp_extract_all`` instead.)  The
-    pattern must not match the empty string.  NULL text gives NULL.
+    pattern must not match the empty string; it may be a column, with a pattern
+    per row.  NULL text gives NULL.
     """
 
     def from_pieces(pieces: Column) -> Column:
