@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow fixed
 rules.  Credentials have no such form, so several weak labelers vote on every
-string of letters and digits: known formats, a list of cue words, the
+long string of letters and digits, and on whatever is assigned to a cue word: known formats, a list of cue words, the
 characters around it and its own shape.  Expectation-maximisation works out
 from the vote patterns of the whole corpus how far each labeler can be
 trusted, and a logistic regression learns the resulting probabilities from
@@ -36,12 +36,16 @@ PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 BASE = ["email", "ip", "card", "phone"]
 KINDS = [*BASE, "secret"]
 
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
 # Formats of keys and digests that services hand out.
 KNOWN_FORMAT = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr][A-Za-z0-9]{36}|AIza[A-Za-z0-9]{35}|[0-9a-f]{40}|[0-9a-f]{64})$"
 CUES = ["password", "passwd", "pwd", "secret", "token", "api key", "api_key", "apikey", "access key", "credential", "passphrase"]
+# What follows a cue word and = or :, with any characters: up to the closing quote or else the next blank.
+# The short test of the characters before it comes first, since most places fail it.
+ASSIGNED = rf"(?<=[=:]\s{{0,3}}[\"']?)(?<=(?i:{'|'.join(CUES)})[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}"
+ASSIGNED = rf"(?:{ASSIGNED}\")[^\"\n]++(?=\")|{ASSIGNED}')[^'\n]++(?=')|{ASSIGNED})(?!\"[^\"\n]++\"|'[^'\n]++'|[=:])\S++)"
+CANDIDATE = rf"{ASSIGNED}|(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+"
 HARMLESS = ["version", "isbn", "serial", "order", "invoice", "model", "part no", "commit", "http", "www."]
-LABELERS = ["format", "cue", "context", "shape"]
+LABELERS = ["format", "cue", "context", "shape", "assigned"]
 
 
 def _digits(surface: Column) -> Column:
@@ -71,7 +75,7 @@ def base_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Strings of letters and digits with their votes (0 against, 1 abstain, 2 for) and shape."""
+    """Strings that may be credentials, with their votes (0 against, 1 abstain, 2 for) and shape."""
 
     def describe(m: Column) -> Column:
         s = m["surface"]
@@ -80,13 +84,15 @@ def candidates(text: Column) -> Column:
         any_of = lambda words: F.exists(F.array(*map(F.lit, words)), lambda w: before.contains(w))
         vote = lambda yes, no: F.when(yes, 2).when(no, 0).otherwise(1)
         none = F.lit(False)
+        assigned = before.rlike(rf"(?:{'|'.join(CUES)})[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}[\"']?$")
         return F.struct(
             m["start"].alias("start"),
             m["end"].alias("end"),
             vote(s.rlike(KNOWN_FORMAT), none).alias("format"),
             vote(any_of(CUES), any_of(HARMLESS)).alias("cue"),
             vote(before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[/#.]$")).alias("context"),
-            vote((share >= 0.15) & (F.length(s) >= 16), s.rlike("^(?:[A-Za-z]+[0-9]{1,4}|[0-9]{1,4}[A-Za-z]+)$")).alias("shape"),
+            vote((share >= 0.15) & (F.length(s) >= 16), ~assigned & s.rlike("^(?:[A-Za-z]+[0-9]{1,4}|[0-9]{1,4}[A-Za-z]+)$")).alias("shape"),
+            vote(assigned, none).alias("assigned"),
             F.least(F.floor(F.length(s) / 8), F.lit(5)).cast("int").alias("size"),
             F.floor(share * 4).cast("int").alias("digits"),
             F.when(s.rlike("[a-z]"), F.when(s.rlike("[A-Z]"), 2).otherwise(0)).otherwise(1).alias("case"),
@@ -164,8 +170,8 @@ def _chosen(found: Column, weights: dict[tuple[str, int], float], least: float)
 
 
 def _with_added(base: Column, more: Column) -> Column:
-    """Base spans and those added ones that touch none of them, in order."""
-    free = F.filter(more, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    """Base spans and those added ones that reach beyond each of them, in order."""
+    free = F.filter(more, lambda c: ~F.exists(base, lambda b: (b["start"] <= c["start"]) & (c["end"] <= b["end"])))
     return F.array_sort(F.concat(base, free))
 
 

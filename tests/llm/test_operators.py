@@ -1,5 +1,8 @@
 """Corpus operators on small tables with odd rows. All texts are made up for the tests."""
 
+import hashlib
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +28,17 @@ def test_personal_data_spans(docs):
     assert found[0] == found[1] == []
 
 
+def test_assigned_credentials_of_any_form(spark):
+    # All credentials are made up for the test; most of the corpus has long hex tokens.
+    secrets = ["password: {Summer2024}", "password = {correcthorsebattery} ok", "token = {Zx9-aB3_kL7-pQ2_vT5}", 'see "api_key": "{a b!c}", then']
+    rows = [f'word token = "{{{hashlib.sha1(bytes([k])).hexdigest()}}}" word release{k}abcdefgh1 word' for k in range(200)] + secrets
+    table = spark.createDataFrame([(i, re.sub("[{}]", "", t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in pii.find_personal_data(table).collect()}
+    assert found == {i: [(t.index("{"), t.index("}") - 1)] for i, t in enumerate(rows)}
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(table).collect()}
+    assert masked[200] == "password: " + "█" * 10
+
+
 def test_repeated_words():
     assert quality_rules.repeated_words(b"a b c d e f g h x a b c d e f g h".split()) == 16
     assert quality_rules.repeated_words(b"a b c".split()) == 0
