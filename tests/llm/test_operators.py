@@ -39,6 +39,18 @@ def test_assigned_credentials_of_any_form(spark):
     assert masked[200] == "password: " + "█" * 10
 
 
+def test_ablation_equals_plain_count(spark):
+    rules = list(quality_rules.RULES)
+    failed = [0, 1, 2, 3, 4, 4, 6, 16, 256, 256, 511]
+    entries = spark.createDataFrame([(k,) for k in failed], "failed long")
+    expected = {}
+    for policy, some in quality_rules.POLICIES.items():
+        for rule in some:
+            hits = [{r for b, r in enumerate(rules) if k >> b & 1} for k in failed]
+            expected[policy, rule] = (sum(rule in h for h in hits), sum(h & set(some) == {rule} for h in hits))
+    assert {(r.policy, r.rule): (r.n_failed, r.n_only_this) for r in quality_rules.ablation(entries).collect()} == expected
+
+
 def test_repeated_words():
     assert quality_rules.repeated_words(b"a b c d e f g h x a b c d e f g h".split()) == 16
     assert quality_rules.repeated_words(b"a b c".split()) == 0
