@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.spans import let
+from ..functions.spans import let, scan, trie_alternation
 
 # Short notices by which works declare their licence.
 NOTICES = {
@@ -36,6 +36,29 @@ NOTICES = {
     "public-domain": ["This work is in the public domain.", "Dedicated to the public domain under CC0 1.0"],
     "all-rights-reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
 }
+# Short forms, and sentences of the licence texts and of the headers they ask for.
+WORDING = {
+    "apache-2.0": ["you may not use this file except in compliance with the License", "Apache License Version 2.0, January 2004", "Distributed under Apache 2.0"],
+    "gpl-3.0": ["Distributed under the GPLv3 or later.", "Released under GPL-3.0", "either version 3 of the License, or (at your option) any later version", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "gpl-2.0": ["Distributed under the GPLv2 or later.", "Released under GPL-2.0", "either version 2 of the License, or (at your option) any later version", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "lgpl": ["Distributed under the LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "Released under LGPLv3"],
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
+    ],
+    "mpl-2.0": ["If a copy of the MPL was not distributed with this file, You can obtain one at", "Distributed under MPL 2.0", "Mozilla Public License Version 2.0"],
+    "cc-by-4.0": ["This text is available under CC BY 4.0.", "available under the Creative Commons Attribution 4.0 License"],
+    "cc-by-sa-4.0": ["This text is available under CC BY-SA 4.0.", "available under the Creative Commons Attribution-ShareAlike 4.0 License"],
+    "cc-by-nc-4.0": ["This text is available under CC BY-NC 4.0.", "available under the Creative Commons Attribution-NonCommercial 4.0 License"],
+    "public-domain": ["Released under CC0 1.0", "This is free and unencumbered software released into the public domain.", "has waived all copyright and related rights to the work"],
+}
+NOTICES = {family: [*some, *WORDING.get(family, [])] for family, some in NOTICES.items()}
 UNKNOWN = "unknown"
 # Sentences that use the words of notices without granting a licence.
 ORDINARY = [
@@ -47,8 +70,11 @@ ORDINARY = [
     "Licensed doctors work in this house.",
     "Copyright law was reformed again.",
     "The terms of the contract are subject to change.",
+    "This text is available in all shops and any person may use it free of charge.",
+    "He obtained a copy of the file and was permitted to sell it without the list.",
+    "The software was released in June and is used by a person or two at the source.",
 ]
-# Every notice has one of these words; other paragraphs are not looked at further.
+# A paragraph with one of these is reported even if it fits no family.
 MENTION = r"(?i)licen[cs]e|copyright|rights reserved|public domain"
 TOKEN = r"[a-z0-9.\-]*[a-z0-9]"
 
@@ -65,6 +91,13 @@ def _native_grams(text: Column) -> Column:
     return let(words, lambda w: F.array_distinct(F.concat(w, pairs(w))))
 
 
+def _telling() -> str:
+    """A pattern of all words that notices have and ordinary text has not; every notice has one."""
+    ordinary = {w for t in ORDINARY for w in re.findall(TOKEN, t.lower())}
+    words = {w for some in NOTICES.values() for t in some for w in re.findall(TOKEN, t.lower())} - ordinary
+    return rf"(?i){MENTION[4:]}|(?<![a-z0-9])(?:{trie_alternation(sorted(words))})(?![a-z0-9])"
+
+
 class Classifier:
     """Multinomial logistic regression over word n-grams with an unknown class."""
 
@@ -116,17 +149,22 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
 
     Returns per row of ``docs`` its ``doc_id`` and ``notices``: ``line`` (from
     0), ``family``, ``probability``, ``similarity`` (word n-grams shared with
-    the nearest notice of the family) and ``confirmed``.  A paragraph is a
-    line.  One that mentions a licence but fits no family with probability
-    ``least`` has the family ``unknown`` and is not confirmed.  A missing or
-    empty text has no notices; repeated rows each give a row.
+    the nearest notice of the family) and ``confirmed``.  A paragraph is a run
+    of lines that aren't blank.  Each of its lines that is a confirmed notice by
+    itself counts as one; the others are judged together, since a notice may
+    be wrapped, and have the line of the first word that notices use.  If they
+    mention a licence but fit no family with probability ``least``, the family
+    is ``unknown`` and not confirmed.  A missing or empty text has no notices;
+    repeated rows each give a row.
     """
     model = Classifier()
     vocabulary = F.array(*map(F.lit, model.grams))
     names = F.array(*map(F.lit, model.families))
     notices = F.from_json(F.lit(str([[], *([_grams(t) for t in some] for some in NOTICES.values())]).replace("'", '"')), "array<array<array<string>>>")
 
-    def judge(line: Column) -> Column:
+    telling = _telling()
+
+    def judge(line: Column, together: bool = False) -> Column:
         def with_grams(grams: Column) -> Column:
             def with_scores(scores: Column) -> Column:
                 top = F.array_max(scores)
@@ -134,7 +172,8 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
                 best = F.when(share >= least, F.array_position(scores, top).cast("int") - 1).otherwise(0)
 
                 def with_best(k: Column) -> Column:
-                    shared = lambda n: F.size(F.array_intersect(n, grams)) / F.size(F.array_union(n, grams))
+                    # Several lines may hold more than the notice, so only what the notice has counts.
+                    shared = lambda n: F.size(F.array_intersect(n, grams)) / F.size(n if together else F.array_union(n, grams))
                     similarity = F.coalesce(F.array_max(F.transform(F.get(notices, k), shared)), F.lit(0.0))
                     return F.struct(
                         line["line"].alias("line"), F.get(names, k).alias("family"), share.alias("probability"), similarity.alias("similarity"), (similarity >= alike).alias("confirmed")
@@ -146,8 +185,25 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
 
         return let(_native_grams(line["text"]), with_grams)
 
-    lines = F.transform(F.split("text", "\n"), lambda t, i: F.struct(i.alias("line"), t.alias("text")))
-    mentions = F.when(F.col("text").rlike(MENTION), F.filter(lines, lambda x: x["text"].rlike(MENTION)))
-    found = F.transform(mentions, judge)
+    def of_paragraph(text: Column, first: Column) -> Column:
+        lines = F.transform(F.split(text, "\n"), lambda t, i: F.struct((first + i).cast("int").alias("line"), t.alias("text")))
+
+        def with_own(lines: Column, own: Column) -> Column:
+            others = F.filter(lines, lambda x: ~F.exists(own, lambda n: n["line"] == x["line"]))
+            start = lambda o: F.get(F.filter(o, lambda x: x["text"].rlike(telling)), 0)["line"]
+            joined = let(others, lambda o: F.struct(start(o).alias("line"), F.array_join(F.transform(o, lambda x: x["text"]), "\n").alias("text")))
+            rest = F.filter(F.array(joined), lambda x: x["line"].isNotNull())
+            fits = lambda x: F.filter(F.array(judge(x, True)), lambda n: (n["family"] != UNKNOWN) | x["text"].rlike(MENTION))
+            return F.concat(own, F.flatten(F.transform(rest, fits)))
+
+        own = lambda ls: F.filter(F.transform(F.filter(ls, lambda x: x["text"].rlike(telling)), lambda x: judge(x)), lambda n: n["confirmed"])
+        return let(lines, lambda ls: let(own(ls), lambda o: with_own(ls, o)))
+
+    # Paragraphs and the blank lines between them, so that line numbers can be summed up.
+    pieces = F.regexp_extract_all("text", F.lit(r"(?:[^\S\n]*+[^\s][^\n]*+\n?)++|(?:[^\S\n]*+\n)++|[^\S\n]++"), 0)
+    ends = lambda ps: scan(F.transform(ps, lambda t: F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))))
+    numbered = lambda ps: let(ends(ps), lambda e: F.transform(ps, lambda t, i: F.struct(t.alias("text"), F.when(i > 0, F.get(e, i - 1)).otherwise(0).alias("first"))))
+    hits = let(pieces, lambda ps: F.filter(numbered(ps), lambda x: x["text"].rlike(telling)))
+    found = F.when(F.col("text").rlike(telling), F.array_sort(F.flatten(F.transform(hits, lambda x: of_paragraph(x["text"], x["first"])))))
     kind = "array<struct<line:int,family:string,probability:double,similarity:double,confirmed:boolean>>"
     return docs.select("doc_id", F.coalesce(found, F.array().cast(kind)).alias("notices"))

@@ -72,6 +72,21 @@ def test_licence_family(docs):
     assert found[5] == ["mit"] and found[0] == found[2] == []
 
 
+def test_licence_notices_of_all_forms(spark):
+    cases = [
+        ("This text is available under CC BY-SA 4.0.", [(0, "cc-by-sa-4.0")]),
+        ("Released under CC0 1.0", [(0, "public-domain")]),
+        ("Distributed under the GPLv3 or later.", [(0, "gpl-3.0")]),
+        ("A title\n \nPermission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and\nassociated documentation files", [(2, "mit")]),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", [(0, "bsd")]),
+        ("Words here.\nReleased under the MIT License.\nAll rights reserved.", [(1, "mit"), (2, "all-rights-reserved")]),
+        ("The river carries clear water.\nA person may use the boat free of charge, and any copy of the map is sold in the shop.", []),
+    ]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [(n.line, n.family) for n in r.notices] for r in licenses.scan_licences(table).collect()}
+    assert found == {i: want for i, (_, want) in enumerate(cases)}
+
+
 def test_resharding_moves_fewest_and_numbers_slots(docs):
     assert resharding.cheapest_flow({0: 6, 1: 2}, {0: 4, 1: 4}) == {(0, 0): 4, (1, 1): 2, (0, 1): 2}
     placed = resharding.reshard(docs.withColumn("old", F.lit(0)), 2).collect()
