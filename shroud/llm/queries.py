@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, licenses, lm_scoring, packing, pii, quality_classifier, quality_rules, resharding, simhash, url_filter
+from . import alignment, decontamination, jaccard_join, licenses, lm_scoring, packing, pii, quality_classifier, quality_rules, resharding, runs, simhash, url_filter
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -22,6 +22,12 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
@@ -86,3 +92,32 @@ def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("old", F.array_position(F.array(*map(F.lit, files)), F.col("file")).cast("int") - 1)
     placed = resharding.reshard(docs, 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Number, longest run and digests of the periodic runs of every text."""
+    found = runs.periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))
+    longest = F.get(F.array_sort(order), 0)
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.col1"))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        "length",
+        F.col("longest.period").alias("period"),
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit each other in every document."""
+    return alignment.rate_alignment(_table(spark, folder, "documents"), tokenizer_json(), piece_model())

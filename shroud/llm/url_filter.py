@@ -9,7 +9,7 @@ per listed key and exact for these pages, and no page takes part in a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, log, log2, sqrt
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ class Level(NamedTuple):
     bits: np.ndarray
     size: int
     probes: int
-    seed: int
+    number: int
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the 64-bit key hashes this filter says yes to."""
@@ -40,8 +40,13 @@ class Level(NamedTuple):
 
 
 def _positions(hashes: np.ndarray, level: Level) -> Iterator[np.ndarray]:
-    low, high = hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32) | np.uint64(1)
-    for k in range(level.seed, level.seed + level.probes):
+    # Each level mixes its number into the hash: keys that collide on one level part on the next.
+    mixed = hashes ^ np.uint64((level.number + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    low, high = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
+    for k in range(level.probes):
         yield (low + np.uint64(k) * high) % np.uint64(level.size)
 
 
@@ -74,26 +79,40 @@ def _hash(key: str) -> int:
     return xxhash.xxh64_intdigest(key.encode("utf-8", "surrogatepass"), 42)
 
 
-def cascade(known: DataFrame, most_bytes: int) -> list[Level]:
-    """Filters for the rows of ``known`` (``h`` long, ``listed`` boolean) that are listed, exact on all its rows."""
+def cascade(known: DataFrame) -> list[Level]:
+    """Filters for the rows of ``known`` (``h`` long, ``listed`` boolean) that are listed, exact on all its rows.
+
+    A filter takes at most 93 bits per listed key, whatever the number of
+    other keys: it is never much larger than the list itself.
+    """
     levels: list[Level] = []
     inside, outside = known.where("listed"), known.where("not listed")
     while n := inside.count():
         others = max(outside.count(), 1)
         share = min(0.5, n / others / sqrt(2)) if not levels else 0.5
         size = max(64, ceil(n * log2(1 / share) / log(2)))
-        if size > 8 * most_bytes:
-            raise ValueError(f"{n} listed keys need a filter of {size // 8} bytes; the limit is {most_bytes}")
-        level = Level(np.zeros(size // 64 + 1, np.uint64), size, max(1, round(log2(1 / share))), 64 * len(levels))
-        for word, bits in inside.select(F.explode(F.array(*_native_positions(level))).alias("at")).groupBy(
-            F.shiftright("at", 6).alias("word")
-        ).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toLocalIterator():
+        level = Level(np.zeros(size // 64 + 1, np.uint64), size, max(1, round(log2(1 / share))), len(levels))
+        for word, bits in inside.select("h").mapInArrow(_words(level), "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits")).toLocalIterator():
             level.bits[word] = np.uint64(bits & (1 << 64) - 1)
         levels.append(level)
-        inside, outside = outside.where(_holds(level)), inside
+        inside, outside = stored(outside.where(_holds(level)), "false-positives"), inside
     return levels
 
 
+def _words(level: Level) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The 64-bit words of the filter in which the keys of a batch set bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.concatenate(list(_positions(batch.column(0).to_numpy().view(np.uint64), level)))
+            words, where = np.unique(at >> np.uint64(6), return_inverse=True)
+            bits = np.zeros(len(words), np.uint64)
+            np.bitwise_or.at(bits, where, np.uint64(1) << (at & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(bits.view(np.int64))], ["word", "bits"])
+
+    return run
+
+
 def _holds(level: Level) -> Column:
     def run(h: pd.Series) -> pd.Series:
         return pd.Series(level.holds(h.to_numpy().view(np.uint64)))
@@ -101,11 +120,6 @@ def _holds(level: Level) -> Column:
     return F.pandas_udf(run, "boolean")("h")
 
 
-def _native_positions(level: Level) -> list[Column]:
-    low, high = F.col("h").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("h", 32).bitwiseOR(F.lit(1).cast("bigint"))
-    return [(low + F.lit(k).cast("bigint") * high) % F.lit(level.size) for k in range(level.seed, level.seed + level.probes)]
-
-
 def listed(levels: list[Level], hashes: np.ndarray) -> np.ndarray:
     """Which keys the cascade lists: the first filter that says no decides."""
     answer = np.zeros(len(hashes), bool)
@@ -116,7 +130,7 @@ def listed(levels: list[Level], hashes: np.ndarray) -> np.ndarray:
     return answer
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", most_bytes: int = 1 << 28) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id") -> DataFrame:
     """Decide every URL by the longest fitting rule; without one it is allowed.
 
     ``rules`` maps host and path, such as ``example.com/en/``, to ``allow`` or
@@ -142,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", mo
     for verdict in ("allow", "block"):
         own = spark.createDataFrame([(r,) for r, v in rules.items() if v == verdict], "rule string").select(F.xxhash64("rule").alias("h"))
         known = asked.withColumn("listed", F.lit(False)).union(own.withColumn("listed", F.lit(True)))
-        cascades[verdict] = cascade(stored(known.groupBy("h").agg(F.bool_or("listed").alias("listed")), "url-keys"), most_bytes)
+        cascades[verdict] = cascade(stored(known.groupBy("h").agg(F.bool_or("listed").alias("listed")), "url-keys"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
