@@ -87,8 +87,7 @@ class Side(NamedTuple):
         return pa.table({"doc": self.doc, "end": self.end})
 
 
-def _side(lists: pa.ListArray, tokens: pa.Array) -> Side:
-    spelled, starts = _cut(lists, tokens)
+def _side(lists: pa.ListArray, spelled: pa.Array, starts: np.ndarray) -> Side:
     doc = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
     ends = np.cumsum(pc.cast(pc.binary_length(spelled), pa.int64()).to_numpy())
     return Side(pc.list_flatten(lists), doc, ends - starts[doc])
@@ -100,10 +99,13 @@ def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> pa.
     plain = [(" " + t).encode() if t else b"" for t in some]
     a = pa.array([first.encode(" " + t) if t else [] for t in some], pa.list_(pa.int32()))
     b = pa.array([second.encode(t) if t else [] for t in some], pa.list_(pa.int32()))
-    good = _same_bytes(plain, *_cut(a, first.tokens)) & _same_bytes(plain, *_cut(b, second.tokens))
-    empty = pa.scalar([], pa.list_(pa.int32()))
-    a, b = (pc.if_else(pa.array(good), lists, empty) for lists in (a, b))
-    left, right = _side(a, first.tokens), _side(b, second.tokens)
+    cut_a, cut_b = _cut(a, first.tokens), _cut(b, second.tokens)
+    good = _same_bytes(plain, *cut_a) & _same_bytes(plain, *cut_b)
+    if not good.all():
+        empty = pa.scalar([], pa.list_(pa.int32()))
+        a, b = (pc.if_else(pa.array(good), lists, empty) for lists in (a, b))
+        cut_a, cut_b = _cut(a, first.tokens), _cut(b, second.tokens)
+    left, right = _side(a, *cut_a), _side(b, *cut_b)
 
     common = left.table().join(right.table(), ["doc", "end"], join_type="inner", use_threads=False).sort_by([("doc", "ascending"), ("end", "ascending")])
     group_doc = common["doc"].to_numpy()
@@ -111,19 +113,24 @@ def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> pa.
     offset = np.concatenate(([0], np.cumsum([len(p) for p in plain])))
     cuts = offset[group_doc] + common["end"].to_numpy()
     n_groups = np.bincount(group_doc, minlength=len(some))
-    sides, names = [], []
-    for side in (left, right):
-        group = np.searchsorted(cuts, offset[side.doc] + side.end)
-        counted = pa.table({"group": group, "id": side.ids}).group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")])
-        sides.append(counted)
-        starts = np.searchsorted(group, np.arange(len(cuts) + 1)).astype(np.int32)
-        names.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), pc.cast(side.ids, pa.string())), ","))
+    groups_of = [np.searchsorted(cuts, offset[side.doc] + side.end) for side in (left, right)]
+    starts = [np.searchsorted(group, np.arange(len(cuts) + 1)).astype(np.int32) for group in groups_of]
+    names = [pc.binary_join(pa.ListArray.from_arrays(pa.array(at), pc.cast(side.ids, pa.string())), ",") for at, side in zip(starts, (left, right))]
     written = pc.binary_join_element_wise(*names, "|")
     ends = np.concatenate(([0], np.cumsum(n_groups))).astype(np.int32)
     groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), written), ";")
 
-    linked = sides[0].rename_columns(["group", "a", "n"]).join(sides[1].rename_columns(["group", "b", "m"]), "group", join_type="inner", use_threads=False)
-    linked = pa.table({"doc": pa.array(group_doc).take(linked["group"].combine_chunks()), "a": linked["a"], "b": linked["b"], "times": pc.multiply(linked["n"], linked["m"])})
+    # Most groups are one token on either side; in the others, equal tokens are counted before the join.
+    alone = (np.diff(starts[0]) == 1) & (np.diff(starts[1]) == 1)
+    counted = []
+    for side, group in zip((left, right), groups_of):
+        rest = np.flatnonzero(~alone[group])
+        counted.append(pa.table({"group": group[rest], "id": side.ids.take(rest)}).group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")]))
+    linked = counted[0].rename_columns(["group", "a", "n"]).join(counted[1].rename_columns(["group", "b", "m"]), "group", join_type="inner", use_threads=False)
+    linked = pa.table({"doc": group_doc[linked["group"].to_numpy()], "a": linked["a"], "b": linked["b"], "times": pc.multiply(linked["n"], linked["m"])})
+    single = np.flatnonzero(alone)
+    ones = {"doc": group_doc[single], "a": left.ids.take(starts[0][single]), "b": right.ids.take(starts[1][single]), "times": np.ones(len(single), np.int64)}
+    linked = pa.concat_tables([linked, pa.table(ones)])
     linked = linked.group_by(["doc", "a", "b"], use_threads=False).aggregate([("times", "sum")])
     linked = linked.sort_by([(c, "ascending") for c in ("doc", "a", "b")]).combine_chunks()
     doc = linked["doc"].to_numpy()

@@ -68,13 +68,28 @@ def signatures(members: np.ndarray, top: int, percent: int) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(31)
 
 
+def parities(members: np.ndarray, percent: int, larger: bool = False) -> np.ndarray:
+    """One bit per cell of the domain: whether a set has an odd number of members there.
+
+    Two sets differ in at least as many members as bits.  The number of cells
+    is a power of two that grows with the size of the set; ``larger`` doubles it.
+    """
+    words = 1 << (len(members) * (100 - percent) // (4 * (100 + percent))).bit_length() + larger
+    cell = members & np.uint64(64 * words - 1)
+    return np.packbits(np.bincount(cell.astype(np.int64), minlength=64 * words) & 1, bitorder="little").view("<i8")
+
+
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row the size of its set, a 128-bit digest of the set and its signatures."""
+    """Per row the size of its set, a 128-bit digest of the set, its signatures and its parities."""
+
+    def column(arrays: list[np.ndarray]) -> pa.ListArray:
+        ends = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops: dict[int, tuple[int, int]] = {}
         for batch in batches:
-            sizes, digests, filed = [], [], []
+            sizes, digests, filed, own, larger = [], [], [], [], []
             for text in batch.column(1):
                 members = shingle_set(text.as_py(), width)
                 n = len(members)
@@ -83,15 +98,16 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(members.tobytes()))
                 filed.append(np.concatenate([signatures(members, top, percent) for top in tops[n]]).view(np.int64) if n else np.zeros(0, np.int64))
-            ends = np.concatenate(([0], np.cumsum([len(f) for f in filed]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(filed)) if filed else pa.array([], pa.int64()))
+                own.append(parities(members, percent))
+                larger.append(parities(members, percent, larger=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "signatures"]
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *map(column, (filed, own, larger))],
+                ["doc_id", "n_shingles", "digest", "signatures", "odd", "odd_larger"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        run, f"doc_id {kind}, n_shingles bigint, digest binary, signatures array<bigint>"
+        run, f"doc_id {kind}, n_shingles bigint, digest binary, signatures array<bigint>, odd array<bigint>, odd_larger array<bigint>"
     )
 
 
@@ -135,12 +151,12 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
     Equal sets are one node.  In each group with a common signature all nodes
     are compared with the smallest one.  Only nodes that this leaves in
-    different components are compared with each other, so a group of many
-    near copies costs its size and not its square.
+    different components are compared with each other, and only those whose
+    parities allow the similarity have their sets read.
     """
     described = stored(_described(docs, width, percent), "shingle-sets")
     nodes = described.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("signatures").alias("signatures")
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), *[F.first(c).alias(c) for c in ("signatures", "odd", "odd_larger")]
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     filed = nodes.select("node", "n", F.explode("signatures").alias("signature"))
@@ -151,11 +167,15 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
     placed = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-    placed = stored(placed.join(split, "signature", "left_semi"), "split-groups")
-    other = placed.select("signature", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("hub").alias("h"))
-    across = placed.withColumnRenamed("node", "a").join(other, "signature").where(
-        f"a < b and root != other and a != h and least(n, m) * 100 >= greatest(n, m) * {percent}"
-    )
+    placed = placed.join(split, "signature", "left_semi").join(nodes.select("node", "odd", "odd_larger"), "node")
+    placed = stored(placed, "split-groups")
+    other = placed.select("signature", *[F.col(c).alias(f"{c}_b") for c in placed.columns if c != "signature"])
+    a_size, b_size = F.size("odd"), F.size("odd_b")
+    left, right = F.when(a_size < b_size, F.col("odd_larger")).otherwise(F.col("odd")), F.when(b_size < a_size, F.col("odd_larger_b")).otherwise(F.col("odd_b"))
+    bits = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    close = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & (F.col("node") != F.col("hub"))
+    close &= bits * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+    across = placed.join(other, (placed["signature"] == other["signature"]) & close).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     more = _similar(across, nodes, docs, width, percent)
     if not more.isEmpty():
         roots = components(links.union(more))
@@ -164,4 +184,4 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     groups = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     named = nodes.join(groups, "root").select("digest", "component_id")
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return described.drop("signatures").join(named, "digest", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+    return described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select("doc_id", "n_shingles", alone.alias("component_id"))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from shroud.llm import jaccard_join
 
 
@@ -49,3 +51,14 @@ def test_bands_follow_each_other():
         top, following = jaccard_join.band(size, 90)
         assert size <= top and jaccard_join.band(top + 1, 90)[0] == following
         assert size * 100 // 90 <= following
+
+
+def test_parities_never_exceed_differences():
+    rng = np.random.default_rng(4)
+    for size in (3, 40, 170, 900, 5000):
+        one = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        two = np.concatenate((one[size // 15 :], rng.integers(0, 1 << 63, size // 20).astype(np.uint64)))
+        for larger in ((False, False), (False, True), (True, False)):
+            bits = [jaccard_join.parities(s, 90, extra) for s, extra in zip((one, two), larger)]
+            if len(bits[0]) == len(bits[1]):
+                assert int(np.bitwise_count((bits[0] ^ bits[1]).view(np.uint64)).sum()) <= size // 15 + size // 20
