@@ -91,3 +91,11 @@ def newly_masked(text: Column, redacted: Column) -> Column:
     the number of newly masked positions.
     """
     return count_blocks(redacted) - count_blocks(text)
+
+
+def replace_ranges(text: Column, ranges: Column) -> Column:
+    """Put each range's ``new`` text in its place; ranges are sorted by start and don't overlap."""
+    gap = lambda i: F.when(i > 0, F.get(ranges, i - 1)["end"]).otherwise(F.lit(0))
+    pieces = F.transform(ranges, lambda r, i: F.concat(slice_text(text, gap(i), r["start"]), r["new"]))
+    last = F.coalesce(F.get(ranges, F.size(ranges) - 1)["end"], F.lit(0))
+    return F.concat(F.array_join(pieces, ""), slice_text(text, last, F.length(text)))
