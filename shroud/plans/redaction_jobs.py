@@ -17,6 +17,7 @@ from ..operators import detect, recognize, redaction, rules, stats
 from ..session import scratch_path, stored, written
 from ..sources import mail as mail_source
 from ..sources import output
+from ..sources.keyed_table import KeyedTable
 from .archive import ALL_CATEGORIES, Archive, expand_policy
 
 
@@ -41,8 +42,10 @@ def quarantine_unreadable_files(spark: SparkSession, folder: str, target: str |
     return written(rejects, target or scratch_path(spark, "rejects"))
 
 
-def upsert_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return mail_source.upsert_latest_versions(Archive(spark, folder).mail)
+def upsert_latest_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the listing into the table of newest versions in ``target``, by default a new one."""
+    table = KeyedTable(spark, target or scratch_path(spark, "latest-versions"), "path")
+    return mail_source.upsert_into(table, Archive(spark, folder).mail)
 
 
 def output_file_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .keyed_table import KeyedTable
+
 MAIL_FILES_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -121,17 +123,28 @@ def upsert_latest_versions(mail: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge rows keyed by path, keeping the newer (modified_at, doc_id).
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """One row per path of old and new rows: the newest version, with the ids of all versions."""
+    newest = [c for c in rows.columns if c not in ("path", "versions")]
+    return rows.groupBy("path").agg(
+        F.max_by(F.struct(*newest), F.struct("modified_at", "doc_id")).alias("row"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("versions")))).alias("versions"),
+    ).select("path", "row.*", "versions")
+
+
+def upsert_into(table: KeyedTable, mail: DataFrame) -> DataFrame:
+    """Merge a listing into a table keyed by path; see :func:`upsert_latest_versions` for the rows.
 
-    ``n_versions`` is not additive under replays, so callers that need it
-    recompute it from the listing; here the newer row wins as a whole.
-    Idempotent: merging the same updates twice changes nothing.
+    Listings may come in any order and repeatedly: the ids of a path's
+    versions are kept, so each counts once.
     """
-    both = target.unionByName(updates)
-    return both.groupBy("path").agg(
-        F.max_by(F.struct(*[c for c in both.columns if c != "path"]), F.struct("modified_at", "doc_id")).alias("row")
-    ).select("path", "row.*")
+    readable = mail.where(reject_reason(F.col("length"), F.col("content")).isNull())
+    ids = readable.groupBy("path").agg(
+        F.max_by("doc_id", F.struct("modified_at", "doc_id")).alias("doc_id"), F.array_sort(F.collect_set("doc_id")).alias("versions")
+    )
+    rows = ingest_mail_files(mail).join(ids.drop("path"), "doc_id")
+    table.merge(rows.select("path", "doc_id", "mailbox", "modified_at", "text", "versions"), merge_versions)
+    return table.read().withColumn("n_versions", F.size("versions").cast("bigint")).drop("versions")
 
 
 def read_text_folder(spark: SparkSession, pattern: str) -> tuple[DataFrame, DataFrame]:

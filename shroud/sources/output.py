@@ -57,9 +57,9 @@ class OutputCollision(RuntimeError):
     """Two documents would be written to the same output file."""
 
 
-def check_collisions(rows: DataFrame, key: str = "output_path") -> None:
-    """Raise before anything is written when two rows share an output key."""
-    clash = rows.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
+def check_collisions(rows: DataFrame, key: str = "output_path", most: int = 1) -> None:
+    """Raise before anything is written when more than ``most`` rows share an output key."""
+    clash = rows.groupBy(key).count().where(F.col("count") > most).limit(5).collect()
     if clash:
         raise OutputCollision("output collision: " + ", ".join(f"{r[key]} x{r['count']}" for r in clash))
 

@@ -15,14 +15,17 @@ afresh in a new folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import detect, redaction
 from ..plans.archive import Archive
-from ..session import DAY_MICROS, scratch_path, utc_day
+from ..session import DAY_MICROS, scratch_path, stored, utc_day
 from ..sources import mail as mail_source
 from ..sources import output
+from ..sources.keyed_table import KeyedTable, newest_by
 
 DAY_US = 24 * 3600 * 1_000_000
 
@@ -281,47 +284,39 @@ def resume_interrupted_redaction(spark: SparkSession, folder: str, out: str | No
     return rows.select("output_path", "doc_id", F.octet_length("redacted").cast("bigint").alias("n_bytes"))
 
 
-def incremental_batch_redaction(spark: SparkSession, folder: str, cutoff: str = "2001-07-01 00:00:00") -> DataFrame:
-    """Daily batch: redact only rows that arrived since the high-water mark, merge by output path.
+def incremental_batch_redaction(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: str = "2001-07-01 00:00:00"
+) -> DataFrame:
+    """Daily batch: redact only the rows that arrived since the last run and merge them by output path.
 
-    The first run covers rows before ``cutoff``; the increment reads rows at
-    or after the recorded high-water mark, redacts them and merges them into
-    the target, where a row is replaced only by a version with a greater
-    (modified_at, doc_id).  The new high-water mark is recorded afterwards,
-    so running the same increment twice changes nothing.
+    ``target`` holds the table ``rows`` and the censored ``files``.  In a new
+    target, rows that arrived before ``cutoff`` (UTC) are a run of their own.
+    A row gives way only to a version with a greater (modified_at, doc_id),
+    so running an increment twice changes nothing.  Two paths with one
+    output path stop the run.
     """
+    target = target or scratch_path(spark, "incremental")
+    table = KeyedTable(spark, f"{target}/rows", "output_path")
     arc = Archive(spark, folder)
-    base = scratch_path(spark, "incremental")
-    mail = arc.mail
-    first = mail.where(F.col("arrived_at") < F.lit(cutoff).cast("timestamp"))
-    _redact_into(arc, first, f"{base}/target-0")
-    _record_mark(spark, base, cutoff)
-    mark = _read_mark(spark, base)
-    new_rows = mail.where(F.col("arrived_at") >= F.lit(mark).cast("timestamp"))
-    _redact_into(arc, new_rows, f"{base}/increment-1")
-    merged = merge_by_output_path(spark.read.parquet(f"{base}/target-0"), spark.read.parquet(f"{base}/increment-1"))
-    merged.write.mode("overwrite").parquet(f"{base}/target-1")
-    newest = new_rows.agg(F.max("arrived_at")).first()[0]
-    _record_mark(spark, base, str(newest) if newest is not None else mark)
-    return spark.read.parquet(f"{base}/target-1").select("output_path", "doc_id", "redacted", "report")
-
-
-def _redact_into(arc: Archive, mail: DataFrame, path: str) -> None:
-    docs = mail_source.latest_documents(mail)
-    out = arc.archive_output(docs=docs).select("output_path", "doc_id", "modified_at", "redacted", "report")
-    out.write.mode("overwrite").parquet(path)
-
-
-def merge_by_output_path(target: DataFrame, updates: DataFrame) -> DataFrame:
-    both = target.unionByName(updates)
-    return both.groupBy("output_path").agg(
-        F.max_by(F.struct("doc_id", "modified_at", "redacted", "report"), F.struct("modified_at", "doc_id")).alias("r")
-    ).select("output_path", "r.*")
-
-
-def _record_mark(spark: SparkSession, base: str, mark: str) -> None:
-    spark.createDataFrame([(mark,)], "mark string").write.mode("overwrite").json(f"{base}/mark")
-
-
-def _read_mark(spark: SparkSession, base: str) -> str:
-    return spark.read.json(f"{base}/mark").first()["mark"]
+    if table.mark is None:
+        first = int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+        _redact_arrivals(arc, table, f"{target}/files", F.unix_micros("arrived_at") < first, first)
+    newest = arc.mail.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    mark = table.mark
+    # Rows of the mark's own microsecond are read again, in case some came after the last run.
+    _redact_arrivals(arc, table, f"{target}/files", F.unix_micros("arrived_at") >= mark, max(mark, newest or mark))
+    return table.read().select("output_path", "doc_id", "redacted", "report")
+
+
+def _redact_arrivals(arc: Archive, table: KeyedTable, files: str, arrived: Column, mark: int) -> None:
+    docs = mail_source.latest_documents(arc.mail.where(arrived))
+    rows = arc.archive_output(docs=docs).select("output_path", "path", "doc_id", "modified_at", "redacted", "report")
+    rows = stored(rows, "redacted-arrivals")
+    output.check_collisions(rows)
+    before = table.read()
+    if before is not None:
+        known = before.select("output_path", F.col("path").alias("known"))
+        output.check_collisions(rows.join(known, "output_path").where("path != known"), most=0)
+    table.merge(rows, newest_by("output_path", "modified_at", "doc_id"), mark)
+    current = table.read().select("output_path", "doc_id")
+    output.write_files(rows.join(current, ["output_path", "doc_id"], "left_semi"), files)
