@@ -84,7 +84,7 @@ def larger(a: Column, b: Column) -> Column:
     return F.greatest(a, b)
 
 
-def find_all(text: Column, pattern: str | Column) -> Column:
+def find_all(text: Column, pattern: str | Column, context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with code-point offsets.
 
     Returns ``array<struct<start:int, end:int, surface:string>>`` in text
@@ -93,7 +93,9 @@ def find_all(text: Column, pattern: str | Column) -> Column:
     offsets are a prefix sum of the piece lengths.  (A text that already
     holds NUL is cut with ``split`` and ``regexp_extract_all`` instead.)  The
     pattern must not match the empty string; it may be a column, with a pattern
-    per row.  NULL text gives NULL.
+    per row.  NULL text gives NULL.  With ``context``, each match also has
+    ``before``: up to that many characters in front of it, which reach back to
+    the end of the match before the last one at most.
     """
 
     def from_pieces(pieces: Column) -> Column:
@@ -106,10 +108,14 @@ def find_all(text: Column, pattern: str | Column) -> Column:
                     F.get(ends, 2 * k).cast("int").alias("start"),
                     F.get(ends, 2 * k + 1).cast("int").alias("end"),
                     F.get(pieces, 2 * k + 1).alias("surface"),
+                    *([near(k).alias("before")] if context else []),
                 ),
             )
 
-        return F.when(F.size(pieces) <= 1, F.array().cast(SPAN_TYPE)).otherwise(
+        def near(k: Column) -> Column:
+            return F.right(F.array_join(F.slice(pieces, F.greatest(2 * k - 1, F.lit(1)), F.least(2 * k + 1, F.lit(3))), ""), F.lit(context))
+
+        return F.when(F.size(pieces) <= 1, F.array().cast(SPAN_TYPE.replace("surface:string", "surface:string,before:string") if context else SPAN_TYPE)).otherwise(
             let(scan(F.transform(pieces, lambda s: F.length(s))), build)
         )
 
