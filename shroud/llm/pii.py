@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow fixed
 rules.  Credentials have no such form, so several weak labelers vote on every
-long string of letters and digits, and on whatever is assigned to a cue word: known formats, a list of cue words, the
-characters around it and its own shape.  Expectation-maximisation works out
-from the vote patterns of the whole corpus how far each labeler can be
-trusted, and a logistic regression learns the resulting probabilities from
-the votes and the shape of a string.  Everything that touches text is a column
+long string of letters and digits, and on whatever is assigned to a cue word:
+known formats, the words in front of it and its own shape.
+Expectation-maximisation works out from the vote patterns of the whole corpus
+how far each labeler can be trusted, and a logistic regression learns the
+resulting probabilities from the votes and the shape of a string.  Shape alone
+never makes a credential, since stock codes and names of files share it.  Everything that touches text is a column
 expression; only counts of patterns, whose number is fixed, reach the driver.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_ranges
-from ..functions.spans import find_all, let, slice_text
+from ..functions.spans import find_all, let
 from ..session import stored
 
 # Each pattern may start only where the search could start anyway (after the
@@ -45,7 +46,7 @@ ASSIGNED = rf"(?<=[=:]\s{{0,3}}[\"']?)(?<=(?i:{'|'.join(CUES)})[\"']?\s{{0,3}}[=
 ASSIGNED = rf"(?:{ASSIGNED}\")[^\"\n]++(?=\")|{ASSIGNED}')[^'\n]++(?=')|{ASSIGNED})(?!\"[^\"\n]++\"|'[^'\n]++'|[=:])\S++)"
 CANDIDATE = rf"{ASSIGNED}|(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+"
 HARMLESS = ["version", "isbn", "serial", "order", "invoice", "model", "part no", "commit", "http", "www."]
-LABELERS = ["format", "cue", "context", "shape", "assigned"]
+LABELERS = ["format", "context", "shape"]
 
 
 def _digits(surface: Column) -> Column:
@@ -79,7 +80,7 @@ def candidates(text: Column) -> Column:
 
     def describe(m: Column) -> Column:
         s = m["surface"]
-        before = F.lower(slice_text(text, m["start"] - 24, m["start"]))
+        before = F.lower(m["before"])
         share = F.length(_digits(s)) / F.length(s)
         any_of = lambda words: F.exists(F.array(*map(F.lit, words)), lambda w: before.contains(w))
         vote = lambda yes, no: F.when(yes, 2).when(no, 0).otherwise(1)
@@ -89,16 +90,14 @@ def candidates(text: Column) -> Column:
             m["start"].alias("start"),
             m["end"].alias("end"),
             vote(s.rlike(KNOWN_FORMAT), none).alias("format"),
-            vote(any_of(CUES), any_of(HARMLESS)).alias("cue"),
-            vote(before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[/#.]$")).alias("context"),
+            vote(assigned | any_of(CUES), any_of(HARMLESS) | before.rlike(r"[/#.]$")).alias("context"),
             vote((share >= 0.15) & (F.length(s) >= 16), ~assigned & s.rlike("^(?:[A-Za-z]+[0-9]{1,4}|[0-9]{1,4}[A-Za-z]+)$")).alias("shape"),
-            vote(assigned, none).alias("assigned"),
             F.least(F.floor(F.length(s) / 8), F.lit(5)).cast("int").alias("size"),
             F.floor(share * 4).cast("int").alias("digits"),
             F.when(s.rlike("[a-z]"), F.when(s.rlike("[A-Z]"), 2).otherwise(0)).otherwise(1).alias("case"),
         )
 
-    return F.transform(find_all(text, CANDIDATE), describe)
+    return F.transform(find_all(text, CANDIDATE, context=24), describe)
 
 
 FEATURES = [*LABELERS, "size", "digits", "case"]
@@ -108,23 +107,29 @@ def reliabilities(votes: np.ndarray, n: np.ndarray, rounds: int = 50) -> tuple[f
     """Share of true candidates, vote tables and posteriors, by expectation-maximisation.
 
     ``votes`` has a row per vote pattern and ``n`` its count.  Table [k, y, v]
-    is the probability that labeler k votes v where the truth is y.  Votes
-    start out as right three times in four; one pseudo-count per cell keeps
-    rare votes from becoming certain.
+    is the probability that labeler k, if it doesn't abstain, votes v where the
+    truth is y; an abstention says nothing.  Votes start out as right three
+    times in four; one pseudo-count per cell keeps
+    rare votes from becoming certain.  A vote keeps its meaning: one for a
+    credential is never less likely for true ones than for others, and at most
+    half of all candidates are true.
     """
-    start = np.array([[0.5, 0.35, 0.15], [0.1, 0.35, 0.55]])
+    start = np.array([[0.75, 1.0, 0.25], [0.25, 1.0, 0.75]])
     tables = np.repeat(start[None], votes.shape[1], axis=0)
-    prior = 0.5
+    prior = 0.2
     for _ in range(rounds):
         odds = np.full(len(votes), log(prior / (1 - prior)))
         for k in range(votes.shape[1]):
             odds += np.log(tables[k, 1, votes[:, k]] / tables[k, 0, votes[:, k]])
         true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        prior = float(np.clip((true @ n + 1) / (n.sum() + 2), 0.01, 0.99))
+        prior = float(np.clip((true @ n + 1) / (n.sum() + 2), 0.01, 0.5))
         for k in range(votes.shape[1]):
             for y, weight in enumerate((n * (1 - true), n * true)):
                 tables[k, y] = np.bincount(votes[:, k], weight, minlength=3) + 2 * start[y]
-                tables[k, y] /= tables[k, y].sum()
+                tables[k, y] /= tables[k, y, 0] + tables[k, y, 2]
+                tables[k, y, 1] = 1
+            if tables[k, 1, 2] < tables[k, 0, 2] or tables[k, 1, 0] > tables[k, 0, 0]:
+                tables[k] = tables[k].mean(axis=0)
     return prior, tables, true
 
 
@@ -153,7 +158,7 @@ def train(found: DataFrame) -> dict[tuple[str, int], float]:
 
 
 def _chosen(found: Column, weights: dict[tuple[str, int], float], least: float) -> Column:
-    """The candidates whose probability is at least ``least``, as spans."""
+    """The candidates whose probability is at least ``least`` and that more than their shape speaks for, as spans."""
 
     def odds(c: Column) -> Column:
         total = F.lit(weights[("", 0)])
@@ -164,7 +169,7 @@ def _chosen(found: Column, weights: dict[tuple[str, int], float], least: float)
         return total
 
     return F.transform(
-        F.filter(found, lambda c: odds(c) >= log(least / (1 - least))),
+        F.filter(found, lambda c: ((c["format"] == 2) | (c["context"] == 2)) & (odds(c) >= log(least / (1 - least)))),
         lambda c: F.struct(c["start"].alias("start"), F.lit(len(BASE)).alias("rank"), c["end"].alias("end")),
     )
 

@@ -1,6 +1,7 @@
 """Corpus operators on small tables with odd rows. All texts are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -39,6 +40,22 @@ def test_assigned_credentials_of_any_form(spark):
     assert masked[200] == "password: " + "█" * 10
 
 
+def test_codes_are_no_credentials(spark):
+    # Made-up shelf codes and file names, and one made-up credential among them.
+    rng = random.Random(8)
+    code = lambda: "".join(rng.choice("ABCDEFGH0123456789") for _ in range(rng.randrange(12, 30)))
+    rows = [(i, f"Shelf {code()}1A holds box {code()}2B, see {code()}3C.") for i in range(300)]
+    spans = lambda some: {r.doc_id for r in pii.find_personal_data(spark.createDataFrame(some, "doc_id long, text string")).collect() if r.spans}
+    assert spans(rows) == set()
+    assert spans([*rows, (300, f"password: {code()}4D")]) == {300}
+
+
+def test_a_very_long_text_of_codes(spark):
+    text = " ".join(f"AB{k:012d}CD" for k in range(30_000)) + " token = Zx9-aB3"
+    found = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0]
+    assert text[found.spans[-1].start :] == "Zx9-aB3"
+
+
 def test_ablation_equals_plain_count(spark):
     rules = list(quality_rules.RULES)
     failed = [0, 1, 2, 3, 4, 4, 6, 16, 256, 256, 511]
