@@ -23,6 +23,8 @@ from ..session import stored
 from .graph import components
 
 THIRDS = 3
+# Signatures of a set that are compared to name each pair once.
+LOWEST = 64
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -74,7 +76,7 @@ def parities(members: np.ndarray, percent: int, larger: bool = False) -> np.ndar
     Two sets differ in at least as many members as bits.  The number of cells
     is a power of two that grows with the size of the set; ``larger`` doubles it.
     """
-    words = 1 << (len(members) * (100 - percent) // (4 * (100 + percent))).bit_length() + larger
+    words = 1 << (len(members) * (100 - percent) // (100 + percent)).bit_length() + larger
     cell = members & np.uint64(64 * words - 1)
     return np.packbits(np.bincount(cell.astype(np.int64), minlength=64 * words) & 1, bitorder="little").view("<i8")
 
@@ -167,15 +169,19 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
 
     placed = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-    placed = placed.join(split, "signature", "left_semi").join(nodes.select("node", "odd", "odd_larger"), "node")
+    placed = placed.join(split, "signature", "left_semi").join(
+        nodes.select("node", "odd", "odd_larger", F.slice(F.array_sort("signatures"), 1, LOWEST).alias("lowest")), "node"
+    )
     placed = stored(placed, "split-groups")
-    other = placed.select("signature", *[F.col(c).alias(f"{c}_b") for c in placed.columns if c != "signature"])
+    other = placed.select([F.col(c).alias(f"{c}_b") for c in placed.columns])
     a_size, b_size = F.size("odd"), F.size("odd_b")
     left, right = F.when(a_size < b_size, F.col("odd_larger")).otherwise(F.col("odd")), F.when(b_size < a_size, F.col("odd_larger_b")).otherwise(F.col("odd_b"))
     bits = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     close = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & (F.col("node") != F.col("hub"))
     close &= bits * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
-    across = placed.join(other, (placed["signature"] == other["signature"]) & close).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    # A pair with several common signatures counts under the lowest of them, where both lists have one.
+    close &= F.coalesce(F.array_min(F.array_intersect("lowest", "lowest_b")), F.col("signature")) == F.col("signature")
+    across = placed.join(other, (F.col("signature") == F.col("signature_b")) & close).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     more = _similar(across, nodes, docs, width, percent)
     if not more.isEmpty():
         roots = components(links.union(more))
