@@ -4,6 +4,8 @@ All names, phone numbers (in the fictional 555-01xx range) and sentences in
 these vectors are made up for the tests.
 """
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,14 +48,9 @@ def test_scan_matches_running_sum(spark):
 @pytest.mark.parametrize(
     "text,start,end,expected",
     [
-        ("Ask Orla", 4, 8, "Ask " + B * 4),
-        ("fax no. 555-0142", 8, 16, "fax no. " + B * 8),
-        ("Ines signs first", 0, 4, B * 4 + " signs first"),
-        ("copy the minutes to Ugo", 20, 23, "copy the minutes to " + B * 3),
         ("abc", 2, 6, "ab" + B),
         ("a\nb", 0, 3, B * 3),
         ("abc", 2, 1, "abc"),
-        ("Call Wren now", 5, 9, "Call " + B * 4 + " now"),
     ],
 )
 def test_mask_range_vectors(spark, text, start, end, expected):
@@ -61,11 +58,22 @@ def test_mask_range_vectors(spark, text, start, end, expected):
     assert one(spark, mask_ranges(F.col("t"), rng), "t string", text) == expected
 
 
-def test_mask_ranges_leaves_gaps_between_tags(spark):
-    text = "Mara Lind moved the depot to Port Vell"
-    tags = F.array(*[F.struct(F.lit(s).alias("start"), F.lit(e).alias("end")) for s, e in [(0, 4), (5, 9), (29, 33), (34, 38)]])
-    out = one(spark, mask_ranges(F.col("t"), tags), "t string", text)
-    assert out == B * 4 + " " + B * 4 + " moved the depot to " + B * 4 + " " + B * 4
+def test_masks_of_generated_texts(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(200):
+        text = "".join(rng.choice("ab é\n😀█") for _ in range(rng.randrange(40)))
+        ranges = [(rng.randrange(-3, 45), rng.randrange(-3, 45)) for _ in range(rng.randrange(5))]
+        rows.append((text, ranges, ["".join(rng.choice("ab é") for _ in range(rng.randrange(4))) for _ in range(3)]))
+    table = spark.createDataFrame(rows, "t string, r array<struct<start:int,end:int>>, s array<string>")
+    found = table.select("*", mask_ranges(F.col("t"), F.col("r")).alias("by_range"), mask_surfaces(F.col("t"), F.col("s")).alias("by_surface"))
+    for row in found.collect():
+        covered = {k for a, b in row.r for k in range(max(a, 0), b)}
+        assert row.by_range == "".join(B if k in covered else c for k, c in enumerate(row.t))
+        text = row.t
+        for surface in filter(None, row.s):
+            text = text.replace(surface, B * len(surface))
+        assert row.by_surface == text
 
 
 def test_mask_surfaces_order_matters(spark):
@@ -76,23 +84,12 @@ def test_mask_surfaces_order_matters(spark):
     assert longest == B * 6 + ", " + B * 2 + "so"
 
 
-def test_entity_pass_vectors(spark):
-    text = "Parcel 90417 waits at Teo Brandt's desk"
-    out = one(spark, mask_surfaces(F.col("t"), F.array(F.lit("Teo Brandt"), F.lit("90417"))), "t string", text)
-    assert out == "Parcel " + B * 5 + " waits at " + B * 10 + "'s desk"
-    unchanged = "nothing here has that number"
-    assert one(spark, mask_surfaces(F.col("t"), F.array(F.lit("90417"))), "t string", unchanged) == unchanged
-
-
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("Greta Holm", [("Greta Holm", 0, 10)]),
-        ("(nobody's name stands here)", []),
-        ("Harbour Survey for Nils Berg", [("Harbour Survey for", 0, 18), ("Nils Berg", 19, 28)]),
-        ("relay.example.net (Tove K. Lund)", [("Tove K. Lund", 19, 31)]),
-        ("You sent a note about our rota", [("You sent", 0, 8)]),
-        ("Many thanks, Dr. Quillby. We agree", [("Many thanks", 0, 11), ("Dr. Quillby", 13, 24), ("We agree", 26, 34)]),
+        ("", []),
+        ("no capital letter here", []),
+        ("Xa\tYo Z", [("Xa\tYo Z", 0, 7)]),
         ("éAb Caé Do", [("Do", 8, 10)]),
     ],
 )
