@@ -4,11 +4,13 @@ A logistic regression over word pairs and words tells the families apart.  It
 is trained on short notices of each family and on ordinary text, and a
 paragraph that no family explains well enough is of unknown licence.  A
 prediction counts as confirmed if the paragraph also shares most word pairs
-with one notice of that family.  Text is only touched by column expressions.
+with one notice of that family, names the same licence and version, and
+doesn't deny it.  Text is only touched by column expressions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 import numpy as np
@@ -26,6 +28,8 @@ NOTICES = {
         "SPDX-License-Identifier: GPL-3.0",
     ],
     "gpl-2.0": ["This program is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0"],
+    "agpl-3.0": ["This program is licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0", "Distributed under the AGPLv3 or later."],
+    "epl-2.0": ["This program is made available under the terms of the Eclipse Public License, version 2.0", "Licensed under the Eclipse Public License, version 2.", "SPDX-License-Identifier: EPL-2.0"],
     "lgpl": ["This library is licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-3.0"],
     "mit": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license", "SPDX-License-Identifier: MIT"],
     "bsd": ["Released under the BSD License.", "Licensed under the 3-clause BSD license", "SPDX-License-Identifier: BSD-3-Clause"],
@@ -60,6 +64,20 @@ WORDING = {
 }
 NOTICES = {family: [*some, *WORDING.get(family, [])] for family, some in NOTICES.items()}
 UNKNOWN = "unknown"
+FOLDS = 5
+# Notices of licences and versions that are none of the families.
+OTHERS = [
+    "Licensed under CC BY 3.0.",
+    "This work is licensed under a Creative Commons Attribution 3.0 Unported License",
+    "Licensed under CC BY-ND 4.0.",
+    "Licensed under CC BY-NC-SA 4.0.",
+    "Licensed under the Apache License, Version 1.1.",
+    "This source code is subject to the terms of the Mozilla Public License, version 1.1.",
+    "This manual is licensed under the GNU Free Documentation License, version 1.3.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Released under the Artistic License 2.0",
+    "Distributed under the Boost Software License, Version 1.0.",
+]
 # Sentences that use the words of notices without granting a licence.
 ORDINARY = [
     "The driver showed an expired license to the officer.",
@@ -72,10 +90,20 @@ ORDINARY = [
     "The terms of the contract are subject to change.",
     "This text is available in all shops and any person may use it free of charge.",
     "He obtained a copy of the file and was permitted to sell it without the list.",
+    "If you can, take one with you, as that has to be done and must not go into your house.",
+    "The following files came with the project.",
+    "In January 2004 either one of the authors published a program later, except in 1991, 2007 and 2020.",
+    "3 of 29 copies met the conditions above, and 2 were granted.",
+    "The documentation shall be distributed in this form, including an international notice.",
+    "They provided related parts of it, the option to modify it and the foundation of the code.",
     "The software was released in June and is used by a person or two at the source.",
 ]
 # A paragraph with one of these is reported even if it fits no family.
 MENTION = r"(?i)licen[cs]e|copyright|rights reserved|public domain"
+# Words that tell licences apart, beside versions and names that hold one, like gplv3.
+NAMES = ["affero", "apache", "artistic", "attribution-noncommercial", "attribution-sharealike", "boost", "bsd", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa", "cc0", "eclipse", "european", "gnu", "isc", "lesser", "lgpl", "mit", "mozilla", "mpl"]
+VERSIONS = [f"{major}{minor}" for major in range(1, 6) for minor in ("", ".0", ".1", ".2", ".3", ".4", ".5")]
+DENIED = r"(?i)\b(?:not|never|no longer|neither|nor|[a-z]+n't)\s+(?:[a-z]+\s+){0,2}(?:licen[cs]ed|released|distributed|published|available|covered|provided|offered)\s+(?:[a-z]+\s+)?(?:under|by|in)\b"
 TOKEN = r"[a-z0-9.\-]*[a-z0-9]"
 
 
@@ -84,6 +112,11 @@ def _grams(text: str) -> list[str]:
     return [*dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])]
 
 
+def _deciding(words: list[str]) -> list[str]:
+    """Those of ``words`` that tell licences apart."""
+    return [w for w in words if w in NAMES or w in VERSIONS or re.fullmatch(r"[a-z]+(?:v|-)[0-9][a-z0-9.\-]*", w)]
+
+
 def _native_grams(text: Column) -> Column:
     """The distinct words and word pairs of a paragraph."""
     words = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
@@ -103,12 +136,13 @@ class Classifier:
 
     def __init__(self, steps: int = 600, ridge: float = 1e-3):
         self.families = [UNKNOWN, *NOTICES]
-        rows = [(_grams(t), 0) for t in ORDINARY]
+        rows = [(_grams(t), 0) for t in ORDINARY + OTHERS]
         for k, notices in enumerate(NOTICES.values(), 1):
             for text in notices:
                 rows.append((_grams(text), k))
                 # Parts of a notice that other families share say little: they count as unknown.
-                rows.append((_grams(" ".join(text.split()[:2])), 0))
+                if len(text.split()) > 4:
+                    rows.append((_grams(" ".join(text.split()[:2])), 0))
         self.grams = sorted({g for some, _ in rows for g in some})
         at = {g: i for i, g in enumerate(self.grams)}
         x = np.zeros((len(rows), len(self.grams) + 1))
@@ -116,20 +150,19 @@ class Classifier:
         for r, (some, _) in enumerate(rows):
             x[r, [at[g] for g in some]] = 1
         y = np.eye(len(self.families))[[k for _, k in rows]]
-        w = np.zeros((x.shape[1], len(self.families)))
-        for _ in range(steps):
-            w -= 0.5 * (x.T @ (_softmax(x @ w) - y) / len(rows) * 4 + ridge * w)
-        self.weights = w
-        # Calibration: the temperature under which leaving one gram out of a notice is predicted best.
-        held, truth = [], []
-        for r, (some, k) in enumerate(rows):
-            for g in some:
-                part = x[r].copy()
-                part[at[g]] = 0
-                held.append(part @ w)
-                truth.append(k)
-        scores, truth = np.array(held), np.array(truth)
-        loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
+
+        def fitted(some: np.ndarray) -> np.ndarray:
+            w = np.zeros((x.shape[1], len(self.families)))
+            for _ in range(steps):
+                w -= 0.5 * (x[some].T @ (_softmax(x[some] @ w) - y[some]) / len(rows) * 4 + ridge * w)
+            return w
+
+        self.weights = fitted(np.ones(len(rows), bool))
+        # Calibration: the temperature that suits notices which the weights haven't seen.
+        part, scores = np.arange(len(rows)) % FOLDS, np.zeros(y.shape)
+        for k in range(FOLDS):
+            scores[part == k] = x[part == k] @ fitted(part != k)
+        loss = lambda t: -np.log((_softmax(scores / t) * y).sum(axis=1) + 1e-12).mean()
         self.temperature = float(min(np.linspace(0.25, 4, 31), key=loss))
 
     def scores(self, found: Column) -> Column:
@@ -149,7 +182,8 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
 
     Returns per row of ``docs`` its ``doc_id`` and ``notices``: ``line`` (from
     0), ``family``, ``probability``, ``similarity`` (word n-grams shared with
-    the nearest notice of the family) and ``confirmed``.  A paragraph is a run
+    the nearest notice of the family) and ``confirmed``, which also asks for
+    the same names and versions as in that notice, and for no denial.  A paragraph is a run
     of lines that aren't blank.  Each of its lines that is a confirmed notice by
     itself counts as one; the others are judged together, since a notice may
     be wrapped, and have the line of the first word that notices use.  If they
@@ -160,7 +194,11 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
     model = Classifier()
     vocabulary = F.array(*map(F.lit, model.grams))
     names = F.array(*map(F.lit, model.families))
-    notices = F.from_json(F.lit(str([[], *([_grams(t) for t in some] for some in NOTICES.values())]).replace("'", '"')), "array<array<array<string>>>")
+    templates = [[], *([{"grams": _grams(t), "names": _deciding(_grams(t))} for t in some] for some in NOTICES.values())]
+    notices = F.from_json(F.lit(json.dumps(templates)), "array<array<struct<grams:array<string>,names:array<string>>>>")
+    family_names = [sorted({w for t in some for w in t["names"]}) for some in templates]
+    own_names = F.from_json(F.lit(json.dumps(family_names)), "array<array<string>>")
+    every_name = F.array(*map(F.lit, sorted({*NAMES, *VERSIONS, *(w for some in family_names for w in some)})))
 
     telling = _telling()
 
@@ -173,10 +211,22 @@ def scan_licences(docs: DataFrame, least: float = 0.5, alike: float = 0.6) -> Da
 
                 def with_best(k: Column) -> Column:
                     # Several lines may hold more than the notice, so only what the notice has counts.
-                    shared = lambda n: F.size(F.array_intersect(n, grams)) / F.size(n if together else F.array_union(n, grams))
-                    similarity = F.coalesce(F.array_max(F.transform(F.get(notices, k), shared)), F.lit(0.0))
-                    return F.struct(
-                        line["line"].alias("line"), F.get(names, k).alias("family"), share.alias("probability"), similarity.alias("similarity"), (similarity >= alike).alias("confirmed")
+                    shared = lambda n: F.size(F.array_intersect(n["grams"], grams)) / F.size(n["grams"] if together else F.array_union(n["grams"], grams))
+                    # The notice's names are all there, and no name of another licence is.
+                    fits = lambda n, names: (F.size(F.array_except(n["names"], names)) == 0) & (F.size(F.array_except(names, F.get(own_names, k))) == 0)
+                    near = let(
+                        F.array_intersect(grams, every_name),
+                        lambda names: F.array_max(F.transform(F.get(notices, k), lambda n: F.struct(fits(n, names).alias("fits"), shared(n).alias("similarity")))),
+                    )
+                    return let(
+                        near,
+                        lambda n: F.struct(
+                            line["line"].alias("line"),
+                            F.get(names, k).alias("family"),
+                            share.alias("probability"),
+                            F.coalesce(n["similarity"], F.lit(0.0)).alias("similarity"),
+                            F.coalesce(n["fits"] & (n["similarity"] >= alike) & ~line["text"].rlike(DENIED), F.lit(False)).alias("confirmed"),
+                        ),
                     )
 
                 return let(best, with_best)
