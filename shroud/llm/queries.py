@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_root
 from . import alignment, decontamination, jaccard_join, licenses, lm_scoring, packing, pii, quality_classifier, quality_rules, resharding, runs, simhash, url_filter
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -85,12 +87,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score_documents(_table(spark, folder, "documents").withColumn("held_out", part == 1))
 
 
-def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """New places of all documents when the files that hold them become 24 shards of equal size."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_path").alias("file"))
-    files = [r.file for r in docs.select("file").distinct().orderBy("file").collect()]
-    docs = docs.withColumn("old", F.array_position(F.array(*map(F.lit, files)), F.col("file")).cast("int") - 1)
-    placed = resharding.reshard(docs, 24)
+def resharded_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """New places of all documents when the files that hold them become 24 shards of equal size.
+
+    The shards that change are written to ``target``, by default a new shared folder.
+    """
+    docs = resharding.number_files(_table(spark, folder, "documents"))
+    placed = resharding.reshard(docs, 24, target or f"{shared_root(spark)}/shards-{uuid.uuid4().hex[:12]}")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

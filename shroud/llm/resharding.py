@@ -25,40 +25,25 @@ FINENESS = 256
 def cheapest_flow(have: dict[int, int], room: dict[int, int]) -> dict[tuple[int, int], int]:
     """Bytes to send from each old shard to each new one so that the fewest move.
 
-    Successive shortest paths: bytes that stay in a shard of the same number
-    cost 0, others 1.  Bytes already sent may be turned back on a path, which
-    the residual edges allow.  ``room`` must hold all that ``have`` has.
+    A minimum-cost flow in which bytes that stay in a shard of the same number
+    cost 0 and others 1.  The free edges share neither an old nor a new shard, so
+    all of them can be filled at once, and no flow can do better.  What is left
+    over costs the same wherever it goes, and is sent on in the order of the
+    shards, with few edges.  ``room`` must hold all that ``have`` has.
     """
-    flow: dict[tuple[int, int], int] = defaultdict(int)
-    have, room = dict(have), dict(room)
-    while sum(have.values()):
-        # Bellman-Ford from all old shards that still have bytes; nodes are (side, shard).
-        cost = {("old", i): 0 for i, left in have.items() if left}
-        came: dict = {}
-        changed = True
-        while changed:
-            changed = False
-            for i in have:
-                for j in room:
-                    price = int(i != j)
-                    for a, b, c, open_ in ((("old", i), ("new", j), price, True), (("new", j), ("old", i), -price, flow.get((i, j), 0) > 0)):
-                        if open_ and a in cost and cost[a] + c < cost.get(b, 1 << 60):
-                            cost[b], came[b], changed = cost[a] + c, a, True
-        end = min((n for n in cost if n[0] == "new" and room[n[1]]), key=lambda n: (cost[n], n[1]))
-        path = [end]
-        while path[-1] in came:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        back = [flow[b[1], a[1]] for a, b in steps if a[0] == "new"]
-        sent = min([have[path[-1][1]], room[end[1]], *back])
-        for a, b in steps:
-            if a[0] == "old":
-                flow[a[1], b[1]] += sent
-            else:
-                flow[b[1], a[1]] -= sent
-        have[path[-1][1]] -= sent
-        room[end[1]] -= sent
-    return {k: v for k, v in flow.items() if v}
+    flow = {(i, i): min(n, room[i]) for i, n in have.items() if min(n, room.get(i, 0))}
+    free = [(j, n - flow.get((j, j), 0)) for j, n in sorted(room.items(), reverse=True)]
+    for i, n in sorted(have.items()):
+        n -= flow.get((i, i), 0)
+        while n:
+            j, left = free.pop()
+            sent = min(n, left)
+            n -= sent
+            if sent:
+                flow[i, j] = sent
+            if left > sent:
+                free.append((j, left - sent))
+    return flow
 
 
 def fill(blocks: list[tuple[int, str, int]], flow: dict[tuple[int, int], int]) -> dict[tuple[int, str], int]:
@@ -77,7 +62,19 @@ def fill(blocks: list[tuple[int, str, int]], flow: dict[tuple[int, int], int]) -
     return placed
 
 
-def reshard(docs: DataFrame, shards: int) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with the columns that decide its place."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        F.coalesce(F.col("old"), F.lit(0)).cast("int").alias("old"),
+        (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+
+
+def reshard(docs: DataFrame, shards: int, folder: str | None = None) -> DataFrame:
     """Place every document in one of ``shards`` shards of nearly equal bytes, moving the fewest.
 
     ``docs`` has ``doc_id``, ``text`` and ``old``, the number of the shard
@@ -87,43 +84,41 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     from 0.  Repeated rows are placed like any others, and a row without
     ``old`` counts as one of shard 0.  A document larger than a shard makes
     its shard too large.
+
+    With ``folder`` the shards that a block enters or leaves are written there,
+    as ``shard=N``, with all columns of ``docs`` but ``old`` and ``shard``.
+    The others keep their old files.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sizes = stored(
-        docs.select(
-            "doc_id",
-            F.coalesce(F.col("old"), F.lit(0)).cast("int").alias("old"),
-            (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-        ),
-        "document-sizes",
-    )
+    rows = _sized(docs)
+    sizes = stored(rows.drop("row"), "document-sizes")
     have = {r.old: r.n for r in sizes.groupBy("old").agg(F.sum("size").alias("n")).collect()}
     total = sum(have.values())
     flow = cheapest_flow(have, {j: total // shards + (j < total % shards) for j in range(shards)})
 
     most = max(1, total // shards // FINENESS)
-    buckets = F.ceil(F.element_at(F.create_map(*[F.lit(x) for i, n in have.items() for x in (i, n)]), F.col("old")) / most) if have else F.lit(1)
-    block = F.when(F.col("size") >= most, F.concat(F.lit("d"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))).otherwise(
-        F.pmod(F.xxhash64("doc_id"), buckets).cast("string")
-    )
-    sizes = sizes.withColumn("block", block)
+    buckets = spark.createDataFrame([(i, -(-n // most)) for i, n in have.items()], "old int, buckets bigint")
+
+    def in_blocks(some: DataFrame) -> DataFrame:
+        alone = F.concat(F.lit("d"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+        shared = F.pmod(F.xxhash64("doc_id"), "buckets").cast("string")
+        return some.join(buckets, "old").withColumn("block", F.when(F.col("size") >= most, alone).otherwise(shared)).drop("buckets")
+
+    sizes = in_blocks(sizes)
     blocks = sizes.groupBy("old", "block").agg(F.sum("size").alias("n")).collect()
-    placed = fill([tuple(b) for b in blocks], flow)
-    plan = spark.createDataFrame([(i, b, j) for (i, b), j in placed.items()], "old int, block string, shard int")
+    moves = fill([tuple(b) for b in blocks], flow)
+    plan = spark.createDataFrame([(i, b, j) for (i, b), j in moves.items()], "old int, block string, shard int")
+    if folder:
+        changed = {k for (i, _), j in moves.items() if i != j for k in (i, j)}
+        affected = plan.join(spark.createDataFrame([(k,) for k in changed], "shard int"), "shard", "left_semi")
+        columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("old", "shard")]
+        in_blocks(rows).join(affected, ["old", "block"]).select(*columns, "shard").write.partitionBy("shard").parquet(folder)
     placed = stored(sizes.join(plan, ["old", "block"]).drop("block"), "placed-documents")
     return numbered(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
-    """Write the shards that changed as ``folder/shard=N`` and return their numbers.
-
-    ``placed`` comes from :func:`reshard`.  A shard that no document enters
-    or leaves keeps its old file and is not written.
-    """
-    moved = placed.where("old != shard")
-    changed = moved.select("shard").union(moved.select("old")).distinct()
-    affected = placed.join(F.broadcast(changed), "shard", "left_semi").select("doc_id", "shard").distinct()
-    docs.drop("old", "shard").join(affected, "doc_id").write.partitionBy("shard").parquet(folder)
-    return changed
+def number_files(docs: DataFrame) -> DataFrame:
+    """Add ``old`` to a table read from files: the number of the row's file, from 0."""
+    docs = docs.withColumn("_file", F.col("_metadata.file_path"))
+    files = stored(docs.select("_file", F.lit(0).alias("_all")).distinct(), "file-names")
+    return docs.join(numbered(files, "_all", ["_file"], "old").drop("_all"), "_file").drop("_file")

@@ -1,6 +1,7 @@
 """Corpus operators on small tables with odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -104,6 +105,30 @@ def test_licence_notices_of_all_forms(spark):
     assert found == {i: want for i, (_, want) in enumerate(cases)}
 
 
+def test_near_misses_are_not_confirmed_as_another_licence(spark):
+    wrong = {
+        "This program is licensed under the GNU Affero General Public License, version 3.": "gpl-3.0",
+        "Licensed under the Eclipse Public License, version 2.": "gpl-2.0",
+        "Licensed under CC BY 3.0.": "cc-by-4.0",
+        "This work is licensed under a Creative Commons Attribution 2.5 International License": "cc-by-4.0",
+        "Not released under the MIT License.": "mit",
+        "This project isn't licensed under the terms of the MIT license": "mit",
+        "Licensed under the Apache License, Version 1.0.": "apache-2.0",
+        "This library is licensed under the GNU Library General Public License, version 3.": "gpl-3.0",
+        "This source code is subject to the terms of the Nokia Public License, version 1.0.": "mpl-2.0",
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(wrong)], "doc_id long, text string")
+    found = {r.doc_id: {n.family for n in r.notices if n.confirmed} for r in licenses.scan_licences(docs).collect()}
+    assert [t for i, (t, family) in enumerate(wrong.items()) if family in found[i]] == []
+
+
+def test_every_listed_notice_is_confirmed(spark):
+    notices = [(family, t) for family, some in licenses.NOTICES.items() for t in some]
+    docs = spark.createDataFrame([(i, f"Some words.\n\n{t}\n\nMore words.") for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: [(n.line, n.family, n.confirmed) for n in r.notices] for r in licenses.scan_licences(docs).collect()}
+    assert [(t, found[i]) for i, (family, t) in enumerate(notices) if found[i] != [(2, family, True)]] == []
+
+
 def test_resharding_moves_fewest_and_numbers_slots(docs):
     assert resharding.cheapest_flow({0: 6, 1: 2}, {0: 4, 1: 4}) == {(0, 0): 4, (1, 1): 2, (0, 1): 2}
     placed = resharding.reshard(docs.withColumn("old", F.lit(0)), 2).collect()
@@ -111,3 +136,50 @@ def test_resharding_moves_fewest_and_numbers_slots(docs):
     for shard in (0, 1):
         slots = sorted(r.slot for r in placed if r.shard == shard)
         assert slots == list(range(len(slots)))
+
+
+def test_no_flow_moves_fewer_bytes():
+    rng = random.Random(3)
+
+    def most_that_stay(have, room):
+        """The best of all ways to send single bytes, tried one old shard at a time."""
+        if not have:
+            return 0
+        (i, n), rest = have[0], have[1:]
+        ways = [w for w in itertools.product(*(range(min(n, r) + 1) for r in room)) if sum(w) == n]
+        return max((w[i] if i < len(room) else 0) + most_that_stay(rest, [r - x for r, x in zip(room, w)]) for w in ways)
+
+    for _ in range(60):
+        have = [(i, rng.randrange(5)) for i in range(rng.randrange(1, 5))]
+        total, shards = sum(n for _, n in have), rng.randrange(1, 4)
+        room = [total // shards + (j < total % shards) for j in range(shards)]
+        flow = resharding.cheapest_flow(dict(have), dict(enumerate(room)))
+        assert all(sum(n for (a, _), n in flow.items() if a == i) == size for i, size in have)
+        assert all(sum(n for (_, b), n in flow.items() if b == j) == size for j, size in enumerate(room))
+        assert sum(n for (a, b), n in flow.items() if a == b) == most_that_stay(have, room)
+
+
+def test_flow_of_many_files():
+    flow = resharding.cheapest_flow({i: 1000 + i for i in range(100_000)}, {j: 10**7 for j in range(600)})
+    assert sum(flow.values()) == sum(range(1000, 101_000)) and len(flow) < 101_000
+
+
+def test_changed_shards_are_written_whole(spark, tmp_path):
+    # Repeated rows, missing ids and texts, ties, and columns named like the operator's own.
+    rows = [(i if i % 7 else None, "x" * (i % 50) if i % 5 else None, i % 3, f"b{i}", "s") for i in range(600)] + [(1, "twice", 0, "b", "s")] * 3
+    # Shard 3 holds exactly its part, so it stays as it is.
+    part = sum(len(t or "") + 8 for _, t, *_ in rows)
+    rows += [(1000, "y" * (part // 3 - 8), 3, "whole", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, old int, block string, size string")
+    placed = resharding.reshard(docs, 4, str(tmp_path / "new")).collect()
+    assert len(placed) == len(rows)
+    for shard in range(4):
+        some = [r for r in placed if r.shard == shard]
+        assert sorted(r.slot for r in some) == list(range(len(some)))
+    new = spark.read.parquet(str(tmp_path / "new"))
+    assert new.columns == ["doc_id", "text", "block", "size", "shard"]
+    key = lambda r: tuple(map(str, r))
+    assert sorted((key(r[:2] + r[3:]) for r in rows if r[2] != 3)) == sorted(key(r[:4]) for r in new.collect())
+    sizes = {r.shard: r.n for r in new.groupBy("shard").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 8).alias("n")).collect()}
+    assert sizes.keys() == {0, 1, 2} and max(sizes.values()) - min(sizes.values()) < part / 30
+    assert resharding.reshard(docs.limit(0), 4, str(tmp_path / "none")).count() == 0
