@@ -107,13 +107,13 @@ def reshard(docs: DataFrame, shards: int, folder: str | None = None) -> DataFram
     sizes = in_blocks(sizes)
     blocks = sizes.groupBy("old", "block").agg(F.sum("size").alias("n")).collect()
     moves = fill([tuple(b) for b in blocks], flow)
-    plan = spark.createDataFrame([(i, b, j) for (i, b), j in moves.items()], "old int, block string, shard int")
+    as_table = lambda some: spark.createDataFrame([(i, b, j) for (i, b), j in some.items()], "old int, block string, shard int")
     if folder:
         changed = {k for (i, _), j in moves.items() if i != j for k in (i, j)}
-        affected = plan.join(spark.createDataFrame([(k,) for k in changed], "shard int"), "shard", "left_semi")
+        affected = as_table({block: j for block, j in moves.items() if j in changed})
         columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("old", "shard")]
         in_blocks(rows).join(affected, ["old", "block"]).select(*columns, "shard").write.partitionBy("shard").parquet(folder)
-    placed = stored(sizes.join(plan, ["old", "block"]).drop("block"), "placed-documents")
+    placed = stored(sizes.join(as_table(moves), ["old", "block"]).drop("block"), "placed-documents")
     return numbered(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
