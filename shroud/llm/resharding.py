@@ -121,4 +121,6 @@ def number_files(docs: DataFrame) -> DataFrame:
     """Add ``old`` to a table read from files: the number of the row's file, from 0."""
     docs = docs.withColumn("_file", F.col("_metadata.file_path"))
     files = stored(docs.select("_file", F.lit(0).alias("_all")).distinct(), "file-names")
-    return docs.join(numbered(files, "_all", ["_file"], "old").drop("_all"), "_file").drop("_file")
+    # Stored, so that Spark knows how small the table is and leaves the texts where they are.
+    numbers = stored(numbered(files, "_all", ["_file"], "old").drop("_all"), "file-numbers")
+    return docs.join(numbers, "_file").drop("_file")
