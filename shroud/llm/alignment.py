@@ -77,20 +77,13 @@ def _same_bytes(texts: list[bytes], spelled: pa.Array, ends: np.ndarray) -> np.n
 
 
 class Side(NamedTuple):
-    """All tokens of one tokenizer: their id, their document and the byte of the document at which they end."""
+    """All tokens of one tokenizer: their id, and the byte of all documents together at which they end."""
 
     ids: pa.Array
-    doc: np.ndarray
     end: np.ndarray
 
     def table(self) -> pa.Table:
-        return pa.table({"doc": self.doc, "end": self.end})
-
-
-def _side(lists: pa.ListArray, spelled: pa.Array, starts: np.ndarray) -> Side:
-    doc = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
-    ends = np.cumsum(pc.cast(pc.binary_length(spelled), pa.int64()).to_numpy())
-    return Side(pc.list_flatten(lists), doc, ends - starts[doc])
+        return pa.table({"end": self.end})
 
 
 def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> pa.RecordBatch:
@@ -105,16 +98,17 @@ def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> pa.
         empty = pa.scalar([], pa.list_(pa.int32()))
         a, b = (pc.if_else(pa.array(good), lists, empty) for lists in (a, b))
         cut_a, cut_b = _cut(a, first.tokens), _cut(b, second.tokens)
-    left, right = _side(a, *cut_a), _side(b, *cut_b)
-
-    common = left.table().join(right.table(), ["doc", "end"], join_type="inner", use_threads=False).sort_by([("doc", "ascending"), ("end", "ascending")])
-    group_doc = common["doc"].to_numpy()
-    # Documents follow each other, so a boundary's place among all bytes orders the groups.
-    offset = np.concatenate(([0], np.cumsum([len(p) for p in plain])))
-    cuts = offset[group_doc] + common["end"].to_numpy()
-    n_groups = np.bincount(group_doc, minlength=len(some))
-    groups_of = [np.searchsorted(cuts, offset[side.doc] + side.end) for side in (left, right)]
-    starts = [np.searchsorted(group, np.arange(len(cuts) + 1)).astype(np.int32) for group in groups_of]
+    # Both sides spell the same bytes and no token is empty, so an end in all
+    # documents together stands for a document and an end in it.
+    left, right = (Side(pc.list_flatten(x), np.cumsum(pc.cast(pc.binary_length(cut[0]), pa.int64()).to_numpy())) for x, cut in ((a, cut_a), (b, cut_b)))
+    common = left.table().join(right.table(), "end", join_type="left semi", use_threads=False)
+    is_cut = np.zeros(cut_a[1][-1] + 1, bool)
+    is_cut[common["end"].to_numpy()] = True
+    ending = [is_cut[side.end] for side in (left, right)]
+    groups_of = [np.cumsum(e) - e for e in ending]
+    starts = [np.concatenate(([0], np.flatnonzero(e) + 1)).astype(np.int32) for e in ending]
+    n_groups = np.diff(np.cumsum(is_cut)[cut_a[1]])
+    group_doc = np.repeat(np.arange(len(some)), n_groups)
     names = [pc.binary_join(pa.ListArray.from_arrays(pa.array(at), pc.cast(side.ids, pa.string())), ",") for at, side in zip(starts, (left, right))]
     written = pc.binary_join_element_wise(*names, "|")
     ends = np.concatenate(([0], np.cumsum(n_groups))).astype(np.int32)
@@ -127,14 +121,17 @@ def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> pa.
         rest = np.flatnonzero(~alone[group])
         counted.append(pa.table({"group": group[rest], "id": side.ids.take(rest)}).group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")]))
     linked = counted[0].rename_columns(["group", "a", "n"]).join(counted[1].rename_columns(["group", "b", "m"]), "group", join_type="inner", use_threads=False)
-    linked = pa.table({"doc": group_doc[linked["group"].to_numpy()], "a": linked["a"], "b": linked["b"], "times": pc.multiply(linked["n"], linked["m"])})
     single = np.flatnonzero(alone)
-    ones = {"doc": group_doc[single], "a": left.ids.take(starts[0][single]), "b": right.ids.take(starts[1][single]), "times": np.ones(len(single), np.int64)}
-    linked = pa.concat_tables([linked, pa.table(ones)])
-    linked = linked.group_by(["doc", "a", "b"], use_threads=False).aggregate([("times", "sum")])
-    linked = linked.sort_by([(c, "ascending") for c in ("doc", "a", "b")]).combine_chunks()
-    doc = linked["doc"].to_numpy()
-    pairs = pa.StructArray.from_arrays([linked[c].combine_chunks() for c in ("a", "b", "times_sum")], ["a", "b", "times"])
+    # One number stands for a document and two ids, which makes grouping and sorting faster.
+    sizes = len(first.tokens), len(second.tokens)
+    whole = lambda group, a, b: (group_doc[group.to_numpy()] * sizes[0] + a.to_numpy()) * sizes[1] + b.to_numpy()
+    links = np.concatenate([whole(linked["group"], linked["a"], linked["b"]), whole(pa.array(single), left.ids.take(starts[0][single]), right.ids.take(starts[1][single]))])
+    times = np.concatenate([pc.multiply(linked["n"], linked["m"]).to_numpy(), np.ones(len(single), np.int64)])
+    linked = pa.table({"link": links, "times": times}).group_by("link", use_threads=False).aggregate([("times", "sum")]).sort_by("link")
+    rest, b_ids = np.divmod(linked["link"].to_numpy(), sizes[1])
+    doc, a_ids = np.divmod(rest, sizes[0])
+    columns = [pa.array(a_ids.astype(np.int32)), pa.array(b_ids.astype(np.int32)), linked["times_sum"].combine_chunks()]
+    pairs = pa.StructArray.from_arrays(columns, ["a", "b", "times"])
     n_links = np.bincount(doc, linked["times_sum"].to_numpy(), len(some)).astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [
@@ -201,7 +198,8 @@ def rate_alignment(docs: DataFrame, tokenizer: str, piece_model: bytes) -> DataF
     found = stored(aligned(docs, tokenizer, piece_model), "aligned-tokens")
     found = found.withColumn("_row", F.monotonically_increasing_id())
     links = found.select("_row", F.explode("pairs").alias("p")).select("_row", "p.*")
-    rated = links.join(pair_counts(found), ["a", "b"]).groupBy("_row").agg(
+    # Sorting every link would take longer than hashing the counts, of which there is one per pair of ids.
+    rated = links.join(pair_counts(found).hint("shuffle_hash"), ["a", "b"]).groupBy("_row").agg(
         F.sum(F.when(F.col("documents") == F.col("most"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("documents") * F.col("times")).alias("count_sum"),
     )
