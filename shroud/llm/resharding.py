@@ -97,7 +97,7 @@ def reshard(docs: DataFrame, shards: int, folder: str | None = None) -> DataFram
     flow = cheapest_flow(have, {j: total // shards + (j < total % shards) for j in range(shards)})
 
     most = max(1, total // shards // FINENESS)
-    buckets = spark.createDataFrame([(i, -(-n // most)) for i, n in have.items()], "old int, buckets bigint")
+    buckets = stored(spark.createDataFrame([(i, -(-n // most)) for i, n in have.items()], "old int, buckets bigint"), "block-counts")
 
     def in_blocks(some: DataFrame) -> DataFrame:
         alone = F.concat(F.lit("d"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
@@ -107,7 +107,8 @@ def reshard(docs: DataFrame, shards: int, folder: str | None = None) -> DataFram
     sizes = in_blocks(sizes)
     blocks = sizes.groupBy("old", "block").agg(F.sum("size").alias("n")).collect()
     moves = fill([tuple(b) for b in blocks], flow)
-    as_table = lambda some: spark.createDataFrame([(i, b, j) for (i, b), j in some.items()], "old int, block string, shard int")
+    # Stored, so that Spark knows how small the table is and need not shuffle the texts.
+    as_table = lambda some: stored(spark.createDataFrame([(i, b, j) for (i, b), j in some.items()], "old int, block string, shard int"), "block-places")
     if folder:
         changed = {k for (i, _), j in moves.items() if i != j for k in (i, j)}
         affected = as_table({block: j for block, j in moves.items() if j in changed})
