@@ -179,7 +179,8 @@ def links(values: DataFrame, parts: list[tuple[list[int], int]], distance: int)
         F.explode(F.array(*[F.struct(F.lit(i).alias("part"), value.bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(mask)])).alias("k"),
     ).select("fingerprint", "k.part", "k.bits")
     probes = filed.withColumn("change", F.explode(F.element_at(F.array(*[_longs(_flips(bits, t)) for bits, t in used]), F.col("part") + 1)))
-    probes = probes.select(F.col("fingerprint").alias("other"), "part", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
+    # There are far more probes than their source's size suggests: too many to broadcast.
+    probes = probes.select(F.col("fingerprint").alias("other"), "part", F.col("bits").bitwiseXOR(F.col("change")).alias("bits")).hint("merge")
 
     wide = _flips(list(range(BITS)), (distance + 1) // 2)
     crowded = filed.groupBy("part", "bits").count().where(F.col("count") > len(wide)).select("part", "bits")

@@ -24,6 +24,13 @@ def test_near_duplicates_group_equal_words(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_probes_are_not_broadcast(spark, capsys):
+    values = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.links(values, [(list(range(32)), 2), (list(range(32, 64)), 1)], 4).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_personal_data_spans(docs):
     found = {r.doc_id: [tuple(s) for s in r.base] for r in pii.find_personal_data(docs).collect()}
     assert found[4] == [(5, 0, 13), (22, 3, 39)]
