@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shroud.operators import redaction
 from shroud.operators.rules import TokenRules
 
 
@@ -36,3 +37,11 @@ def test_many_rules_cost_no_more_than_few(spark):
     many += [(f"s{k:04d}", "Y", [step("LOWER", "word"), step("LENGTH", str(k))]) for k in range(3000)]
     rows = spark.range(50).select(TokenRules(many).matches(F.lit("some word here " * 50)).alias("m")).collect()
     assert all([tuple(m) for m in r.m] == [(15 * k + 5, 15 * k + 14, "word here", "s0004", "Y") for k in range(50)] for r in rows)
+
+
+def test_rules_go_before_detections_when_masking(spark):
+    docs = spark.createDataFrame([(1, "on 12 May at 9"), (2, "no match")], "doc_id long, text string")
+    found = spark.createDataFrame([(1, 0, 9, "PERSON"), (2, 0, 2, "PERSON")], "doc_id long, span_start int, span_end int, label string")
+    resolved = redaction.resolve_overlaps(docs, found, TokenRules(RULES).matches(F.col("text")))
+    masked = redaction.entity_pass(resolved, ["DATE", "PERSON"]).select("doc_id", "pass1").collect()
+    assert dict(masked) == {1: "on ██████ at 9", 2: "██ match"}
