@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import redaction, stats
 from ..operators.recognize import RECOGNISER_KINDS, clean_gazetteer
-from ..session import utc_day
+from ..session import stored, utc_day
 from ..sources import mail as mail_source
 from .archive import ALL_CATEGORIES, Archive
 
@@ -176,13 +176,13 @@ def link_name_variants(spark: SparkSession, folder: str, enumerate_up_to: int =
 
     checkpoint_root(spark)
     arc = Archive(spark, folder)
-    surfaces = (
+    surfaces = stored(
         redaction.explode_spans(_selected(arc), "selected")
         .where(F.col("label") == "PERSON")
         .select("surface")
         .distinct()
-        .withColumn("words", F.array_sort(F.array_distinct(F.regexp_extract_all("surface", F.lit(r"\p{L}{2,}"), 0))))
-        .checkpoint()
+        .withColumn("words", F.array_sort(F.array_distinct(F.regexp_extract_all("surface", F.lit(r"\p{L}{2,}"), 0)))),
+        "name-surfaces",
     )
     # Surfaces with equal words link to one of them, which stands for their word set.
     worded = surfaces.where(F.size("words") > 0)
