@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.masking import count_blocks, mask_ranges, replace_ranges
+from ..functions.masking import count_blocks, mask_many_ranges, replace_ranges
 from ..functions.spans import find_all
 from ..operators import phrases, redaction
 from ..session import scratch_path, stored, written
@@ -34,7 +34,7 @@ def mask_names_archive_wide(spark: SparkSession, folder: str) -> DataFrame:
     names = done.select(F.explode("persons").alias("phrase")).distinct().where(F.col("phrase").rlike(TWO_WORDS))
     newest = done.join(mail_source.latest_readable_ids(arc.mail).select("doc_id"), "doc_id", "left_semi")
     found = newest.join(phrases.find_phrases(newest, names), "doc_id", "left")
-    masked = F.when(F.col("found").isNull(), F.col("redacted")).otherwise(mask_ranges(F.col("redacted"), F.col("found")))
+    masked = F.when(F.col("found").isNull(), F.col("redacted")).otherwise(mask_many_ranges(F.col("redacted"), F.col("found")))
     found = found.select("doc_id", "redacted", masked.alias("masked"))
     added = (count_blocks(F.col("masked")) - count_blocks(F.col("redacted"))).cast("bigint")
     return found.select("doc_id", F.col("masked").alias("redacted"), added.alias("n_added"))

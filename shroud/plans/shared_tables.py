@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.masking import mask_surfaces
-from ..functions.spans import let
 from ..operators import detect
 from ..operators.recognize import ALL_KINDS, Gazetteer
 from ..operators.redaction import MODEL_SPAN_TYPE, resolve
@@ -22,27 +21,21 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
-def rule_redaction(text: Column, matches: Column) -> Column:
-    """``struct<redacted, n>``: rule matches resolved, then masked by surface.
-
-    Matches are kept by length descending, then start, then rule name; kept
-    surfaces, in start order, are masked at every occurrence.
-    """
+def kept_matches(text: Column, matches: Column) -> Column:
+    """Rule matches without overlaps, by length descending, then start, then rule name."""
     by_rule = F.transform(matches, lambda m: F.struct(m["start"], m["end"], m["rule"].alias("label")))
-    def summarise(kept: Column) -> Column:
-        redacted = mask_surfaces(text, F.transform(kept, lambda s: s["surface"]))
-        return F.struct(redacted.alias("redacted"), F.coalesce(F.size(kept), F.lit(0)).cast("bigint").alias("n"))
-
-    return let(resolve(text, by_rule, F.array().cast(MODEL_SPAN_TYPE)), summarise)
+    return resolve(text, by_rule, F.array().cast(MODEL_SPAN_TYPE))
 
 
 def redact_text_column(df: DataFrame, text: str, matches: Column, out: str, count: str) -> DataFrame:
-    """Add the redacted text and the number of kept spans (0 for NULL text)."""
-    res = rule_redaction(F.col(text), matches)
-    staged = df.withColumn("_r", F.when(F.col(text).isNotNull(), res))
-    return staged.withColumn(out, F.col("_r.redacted")).withColumn(
-        count, F.coalesce(F.col("_r.n"), F.lit(0)).cast("bigint")
-    ).drop("_r")
+    """Add the redacted text and the number of kept spans (0 for NULL text).
+
+    The surfaces of kept matches, in start order, are masked at every occurrence.
+    """
+    staged = df.withColumn("_kept", kept_matches(F.col(text), matches))
+    return staged.withColumn(out, mask_surfaces(F.col(text), F.transform("_kept", lambda s: s["surface"]))).withColumn(
+        count, F.coalesce(F.size("_kept"), F.lit(0)).cast("bigint")
+    ).drop("_kept")
 
 
 def mask_phones_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +52,7 @@ def mask_dates_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def phone_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    n = F.when(F.col("text").isNotNull(), rule_redaction(F.col("text"), detect.phone_matches(F.col("text")))["n"])
+    n = F.size(kept_matches(F.col("text"), detect.phone_matches(F.col("text"))))
     counted = docs.select("source", F.coalesce(n, F.lit(0)).alias("n"))
     return counted.groupBy("source").agg(
         F.count("*").alias("n_documents"),
