@@ -13,7 +13,9 @@ def components(links: DataFrame) -> DataFrame:
     ``root`` and one row per node except the roots themselves.  Each round
     points greater neighbours at the smallest one, from above and then from
     below, until nothing changes; rounds grow with the logarithm of the
-    longest chain.  Only a count and a checksum reach the driver.
+    longest chain.  Only a count and a checksum reach the driver: links are
+    joined by a shuffle, since their files, which repeat few values, look small
+    enough to broadcast however many rows they hold.
     """
     pairs = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
@@ -24,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
         both = pairs.union(pairs.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        above = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        above = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = above.groupBy("a").agg(F.min("b").alias("low"))
-        below = above.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        below = above.join(low.hint("merge"), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = stored(below.union(low).distinct(), "links")

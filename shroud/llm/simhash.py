@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     alone = values.select("fingerprint")
     parts = plan_parts(together(alone), values.count(), distance)
     roots = components(links(alone, parts, distance))
-    values = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    values = values.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     groups = values.groupBy("root").agg(F.min("first").alias("component_id"))
