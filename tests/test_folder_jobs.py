@@ -110,6 +110,20 @@ def test_single_file_glob_and_no_match(spark, tmp_path, tables):
     assert rows.count() == 0 and not (tmp_path / "out").exists() and not (tmp_path / "out.rejects").exists()
 
 
+def test_chosen_files_are_read_by_many_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text("text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = spark.createDataFrame([(f"{i}.txt",) for i in range(1, 40)], "path string")
+        found = read_files(spark, str(tmp_path), chosen)[0].withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 39
+    assert len({r.task for r in found}) > 1
+
+
 def test_output_collision_writes_nothing(spark, tmp_path, tables):
     (tmp_path / "in").mkdir()
     for name in ("1.txt", "1.eml"):
