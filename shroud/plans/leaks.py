@@ -2,54 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.spans import BLOCK, let, scan, slice_text
+from ..functions.spans import BLOCK
 from ..session import stored
 from .archive import Archive
 
 # Positions per number of a bitmap.
 WIDTH = 60
-BITMAPS = "array<struct<part:int,bits:bigint>>"
-
+# Texts whose lines are held at a time.
+TEXTS = 500
 
-def _bitmap(text: Column, marked: str) -> Column:
-    """One number per 60 positions of ``text``; a bit is set where the character is in the class ``marked``."""
-    parts = F.sequence(F.lit(0), F.ceil(F.length(text) / WIDTH).cast("int") - 1)
 
-    def number(k: Column) -> Column:
-        part = F.rpad(F.substring(text, k * WIDTH + 1, WIDTH), WIDTH, "x")
-        digits = F.regexp_replace(F.regexp_replace(part, rf"(?s)[^{marked}]", "0"), "[^0]", "1")
-        return F.conv(digits, 2, 10).cast("bigint")
+def _bits_of(marked: str) -> Callable[[str], list[int]]:
+    """A function that gives one number per 60 positions of a text; a bit is set where the character is in ``marked``."""
+    digit = defaultdict(lambda: "0", {ord(c): "1" for c in marked})
 
-    return F.when(F.length(text) > 0, F.transform(parts, number)).otherwise(F.array().cast("array<bigint>"))
+    def bits(text: str) -> list[int]:
+        digits = text.translate(digit)
+        return [int(digits[k : k + WIDTH].ljust(WIDTH, "0"), 2) for k in range(0, len(digits), WIDTH)]
 
+    return bits
 
-def lines_of(text: Column, redacted: Column) -> Column:
-    """Every line of a text with its offset and the same positions of its redaction."""
 
-    def cut(lines: Column) -> Column:
-        starts = scan(F.transform(lines, lambda line: F.length(line) + 1))
-        # A mask that covers a line break joins two lines of the redaction.
-        same = F.split(redacted, "\n", -1)
+def lines_of(rows: DataFrame) -> DataFrame:
+    """Every line of ``rows`` (``doc_id``, ``text``, ``redacted``) that isn't empty.
 
-        def build(ends: Column, other: Column) -> Column:
-            return F.transform(
-                lines,
-                lambda line, i: let(
-                    (F.get(ends, i) - F.length(line) - 1).cast("int"),
-                    lambda at: F.struct(
-                        at.alias("line_start"),
-                        line.alias("line"),
-                        F.when(F.size(other) == F.size(lines), F.get(other, i)).otherwise(slice_text(redacted, at, at + F.length(line))).alias("masked"),
-                    ),
-                ),
-            )
-
-        return let(starts, lambda ends: let(same, lambda other: build(ends, other)))
+    Returns ``doc_id``, ``line_start``, ``line``, and bitmaps of its positions: ``hidden``
+    are those that only the redaction masks, NULL if there are none, and ``space`` is white space.
+    """
 
-    return let(F.split(text, "\n", -1), cut)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, spaces = _bits_of(BLOCK), _bits_of(" \t\n\x0b\f\r")
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(first, TEXTS)
+                row, starts, lines, hidden, space = [], [], [], [], []
+                for k, (text, redacted) in enumerate(zip(some.column(1).to_pylist(), some.column(2).to_pylist())):
+                    at = 0
+                    for line in text.split("\n") if text else ():
+                        if line:
+                            # A mask that covers a line break joins two lines of the redaction, so it is cut by position.
+                            masked = line if redacted is None else redacted[at : at + len(line)]
+                            row.append(k)
+                            starts.append(at)
+                            lines.append(line)
+                            hidden.append(None if masked == line else [r & ~t for r, t in zip(blocks(masked), blocks(line))])
+                            space.append(spaces(line))
+                        at += len(line) + 1
+                numbers = pa.list_(pa.int64())
+                columns = [pa.array(starts, pa.int32()), pa.array(lines, pa.string()), pa.array(hidden, numbers), pa.array(space, numbers)]
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row, pa.int64())), *columns], ["doc_id", "line_start", "line", "hidden", "space"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, line_start int, line string, hidden array<bigint>, space array<bigint>"
+    return rows.select("doc_id", "text", "redacted").mapInArrow(run, schema)
 
 
 def undone_masks(rows: DataFrame) -> DataFrame:
@@ -60,17 +72,8 @@ def undone_masks(rows: DataFrame) -> DataFrame:
     Equal lines are merged through bitmaps of their masked positions, which
     are combined before they are shuffled, however common a line is.
     """
-    lines = rows.select("doc_id", F.explode(lines_of(F.col("text"), F.col("redacted"))).alias("l")).select("doc_id", "l.*")
-    line = F.col("line")
-    known = [F.xxhash64(line).alias("key"), F.xxhash64(F.lit("copy"), line).alias("check")]
-    masked = F.col("masked") != line
-    lines = stored(
-        lines.where("line != ''").select(
-            "doc_id", "line_start", *known, F.when(masked, F.zip_with(_bitmap(F.col("masked"), BLOCK), _bitmap(line, BLOCK), lambda r, t: r.bitwiseAND(F.bitwise_not(t)))).alias("hidden"),
-            _bitmap(line, r" \t\n\x0B\f\r").alias("space"),
-        ),
-        "lines",
-    )
+    known = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit("copy"), "line").alias("check")]
+    lines = stored(lines_of(rows).select("doc_id", "line_start", *known, "hidden", "space"), "lines")
     bits = lines.where("hidden is not null").select("key", "check", F.posexplode("hidden").alias("part", "bits")).where("bits != 0")
     bits = bits.groupBy("key", "check", "part").agg(F.bit_or("bits").alias("bits"))
     merged = bits.groupBy("key", "check").agg(F.collect_list(F.struct("part", "bits")).alias("anywhere"))

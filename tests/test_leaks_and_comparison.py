@@ -40,6 +40,21 @@ def test_lines_that_undo_masks(spark):
     assert {tuple(r) for r in leaks.undone_masks(table).collect()} == exposed_lines(rows)
 
 
+def test_lines_and_their_bitmaps(spark):
+    # Made-up texts; the mask of the first one covers a line break.
+    long = "a" * 59 + "😀b c"
+    rows = [(1, f"\nAnn\nBo\n{long}", f"\nA█████\n{long[:59]}██ c"), (2, "x █", "x █"), (3, "y", None), (4, None, None), (None, "", "")]
+    found = leaks.lines_of(spark.createDataFrame(rows, "doc_id long, text string, redacted string"))
+    bit = lambda k: 1 << 59 - k
+    assert [(r.doc_id, r.line_start, r.line, r.hidden, r.space) for r in found.orderBy("doc_id", "line_start").collect()] == [
+        (1, 1, "Ann", [bit(1) | bit(2)], [0]),
+        (1, 5, "Bo", [bit(0) | bit(1)], [0]),
+        (1, 8, long, [bit(59), bit(0)], [0, bit(1)]),
+        (2, 0, "x █", None, [bit(1)]),
+        (3, 0, "y", None, [0]),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_undone_masks_of_an_archive(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
